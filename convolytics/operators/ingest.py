@@ -122,31 +122,39 @@ def reject_reason() -> Column:
     )
 
 
-def validate_events(event_log: DataFrame) -> DataFrame:
-    """Deduplicate, parse, fill, validate and index the raw event log.
+def check_events(event_log: DataFrame) -> DataFrame:
+    """Deduplicate, parse, fill and validate: one row per distinct event with ``reject_reason``.
 
-    Returns one row per distinct event with its payload columns plus
-    ``reject_reason``, and for accepted events ``position`` and ``environment``.
+    This is all most analytics need; ``index_events`` adds positions and environments.
     """
     events = parse(dedupe(event_log))
-    events = fill_conversation_ids(events).withColumn("reject_reason", reject_reason())
-    accepted = events.filter(F.col("reject_reason").isNull())
-    rejected = events.filter(F.col("reject_reason").isNotNull())
+    return fill_conversation_ids(events).withColumn("reject_reason", reject_reason())
+
 
+def index_events(checked: DataFrame) -> DataFrame:
+    """Add ``position`` (zero-based, per key, accepted events only) and ``environment``
+    (of the key's first accepted conversation event, else ``development``)."""
+    accepted_ev = checked.filter(F.col("reject_reason").isNull())
+    rejected = checked.filter(F.col("reject_reason").isNotNull())
     first_conversation = (
-        accepted.filter(F.col("type") == "conversation")
+        accepted_ev.filter(F.col("type") == "conversation")
         .groupBy(*KEY)
         .agg(F.min_by(F.struct(F.col("conv_environment").alias("e")), F.struct(*ORDER)).alias("_first"))
         .select(*KEY, F.col("_first")["e"].alias("_env"))
     )
-    accepted = row_index(accepted, KEY, ORDER, "position")
-    accepted = accepted.join(first_conversation, KEY, "left").withColumn(
+    accepted_ev = row_index(accepted_ev, KEY, ORDER, "position")
+    accepted_ev = accepted_ev.join(first_conversation, KEY, "left").withColumn(
         "environment", F.coalesce(F.col("_env"), F.lit(DEFAULT_ENVIRONMENT))
     ).drop("_env")
     rejected = rejected.withColumn("position", F.lit(None).cast("long")).withColumn(
         "environment", F.lit(None).cast("string")
     )
-    return accepted.unionByName(rejected)
+    return accepted_ev.unionByName(rejected)
+
+
+def validate_events(event_log: DataFrame) -> DataFrame:
+    """The full ingest of a raw event log: ``check_events`` then ``index_events``."""
+    return index_events(check_events(event_log))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -161,6 +169,14 @@ def ingest_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def _indexed(df: DataFrame) -> list[Column]:
+    """``position`` and ``environment`` when the events were indexed, else nulls."""
+    cols = []
+    for c, t in (("position", "long"), ("environment", "string")):
+        cols.append(F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c))
+    return cols
+
+
 def _metadata_or_empty() -> Column:
     return F.coalesce(F.col("metadata"), F.lit("{}"))
 
@@ -179,11 +195,11 @@ def messages(validated: DataFrame) -> DataFrame:
         )
     )
     return ev.select(
-        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", "position",
-        "environment", "type", _metadata_or_empty().alias("metadata"), F.explode(parts).alias("_m"),
+        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", *_indexed(ev),
+        "type", _metadata_or_empty().alias("metadata"), F.explode(parts).alias("_m"),
     ).select(
-        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", "position",
-        "environment", "type", F.col("_m.part").alias("part"), F.col("_m.sender").alias("sender"),
+        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", *_indexed(ev),
+        "type", F.col("_m.part").alias("part"), F.col("_m.sender").alias("sender"),
         F.col("_m.content").alias("content"), "metadata",
     )
 
@@ -199,8 +215,8 @@ def actions(validated: DataFrame) -> DataFrame:
     ended = parse_iso_utc(F.col("ended_at_text"))
     span = (F.unix_micros(ended) - F.unix_micros(started)) / F.lit(1000.0)
     return ev.select(
-        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", "position",
-        "environment", "action_name", started.alias("started_at"), ended.alias("ended_at"), "duration_ms",
+        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", *_indexed(ev),
+        "action_name", started.alias("started_at"), ended.alias("ended_at"), "duration_ms",
         F.coalesce(F.col("duration_ms").cast("double"), span).alias("effective_ms"),
         "tools_used", "response",
         F.coalesce(F.col("error_msg"), F.col("error_message")).alias("error_message"),
@@ -212,8 +228,8 @@ def buttons(validated: DataFrame) -> DataFrame:
     """Accepted button clicks."""
     ev = accepted(validated).filter(F.col("type") == "button")
     return ev.select(
-        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", "position",
-        "environment", "button_event", "label", "value", _metadata_or_empty().alias("metadata"),
+        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", *_indexed(ev),
+        "button_event", "label", "value", _metadata_or_empty().alias("metadata"),
     )
 
 
@@ -221,8 +237,8 @@ def conversation_events(validated: DataFrame) -> DataFrame:
     """Accepted get-or-create and impression events with the attributes they carry."""
     ev = accepted(validated).filter(F.col("type") == "conversation")
     return ev.select(
-        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", "position",
-        "environment", *CONVERSATION_ATTRS, "conv_environment", "is_used", "metadata", "user_agent",
+        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", *_indexed(ev),
+        *CONVERSATION_ATTRS, "conv_environment", "is_used", "metadata", "user_agent",
     )
 
 
@@ -230,8 +246,8 @@ def attachment_events(validated: DataFrame) -> DataFrame:
     """Accepted standalone attachment events; the sender defaults to ``end_user``."""
     ev = accepted(validated).filter(F.col("type") == "attachments")
     return ev.select(
-        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", "position",
-        "environment", F.coalesce(F.col("payload_sender"), F.lit("end_user")).alias("sender"),
+        "agent_id", "conversation_id", "event_id", "producer_id", "flush_id", "seq", "ts", *_indexed(ev),
+        F.coalesce(F.col("payload_sender"), F.lit("end_user")).alias("sender"),
         _metadata_or_empty().alias("metadata"),
     )
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.feedback import accepted_feedback, check_feedback
-from ..operators.ingest import validate_events
+from ..operators.ingest import check_events, index_events
 from ..operators.store import merge_store
 from ..session import table_path
 
@@ -24,8 +24,13 @@ class Inputs:
 
     @cached_property
     def validated(self) -> DataFrame:
-        """Every distinct event with its reject reason, position and environment."""
-        return validate_events(self.table("event_log"))
+        """Every distinct event with its payload columns and reject reason."""
+        return check_events(self.table("event_log"))
+
+    @cached_property
+    def indexed(self) -> DataFrame:
+        """``validated`` plus per-conversation position and environment of accepted events."""
+        return index_events(self.validated)
 
     @cached_property
     def store(self) -> DataFrame:
