@@ -53,8 +53,15 @@ def agent_key(c: Column) -> Column:
 
 
 def dedupe(event_log: DataFrame) -> DataFrame:
-    """One row per ``event_id``; copies agree except in ``received_at``."""
-    return event_log.dropDuplicates(["event_id"])
+    """One row per ``event_id``: the first-received copy.
+
+    Retried sends repeat an envelope with a later ``received_at``; the earliest copy
+    is the original, so it wins even if a retry lost a field.  ``min_by`` aggregates
+    partially on the map side, so copies are collapsed before the shuffle.
+    """
+    cols = [c for c in event_log.columns if c != "event_id"]
+    first = F.min_by(F.struct(*cols), F.col("received_at"))
+    return event_log.groupBy("event_id").agg(first.alias("_e")).select("event_id", *[F.col("_e")[c].alias(c) for c in cols])
 
 
 def parse(events: DataFrame) -> DataFrame:

@@ -265,3 +265,42 @@ def agent_scorecard(validated: DataFrame, store: DataFrame, feedback_ok: DataFra
             "mean_response_seconds", "escalation_pct", "negative_feedback_pct",
         )
     )
+
+
+_IPV4_RE = r"^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
+_BLOCK_BITS = 16
+
+
+def ipv4_value(ip: Column) -> Column:
+    """Integer value of dotted IPv4 text (four numbers 0-255, no spaces), else null."""
+    parts = [F.regexp_extract(ip, _IPV4_RE, i).cast("long") for i in range(1, 5)]
+    value = parts[0] * (1 << 24) + parts[1] * (1 << 16) + parts[2] * (1 << 8) + parts[3]
+    return F.when(F.coalesce(ip.rlike(_IPV4_RE), F.lit(False)), value)
+
+
+def ip_range_join(df: DataFrame, ip_value: str, ranges: DataFrame) -> DataFrame:
+    """Left range join: each row with every range holding its IP value.
+
+    Ranges are cut into the /16 blocks they cover and equi-joined on the block, then
+    checked with ``between``; this scales as a normal hash join instead of a nested
+    loop.  A range spans at most 65,536 blocks.
+    """
+    blocks = ranges.withColumn(
+        "_block", F.explode(F.sequence(F.shiftright("start_ip", _BLOCK_BITS), F.shiftright("end_ip", _BLOCK_BITS)))
+    )
+    left = df.withColumn("_block", F.shiftright(F.col(ip_value), _BLOCK_BITS))
+    cond = (left["_block"] == blocks["_block"]) & left[ip_value].between(blocks["start_ip"], blocks["end_ip"])
+    return left.join(blocks, cond, "left").drop("_block")
+
+
+def geo_distribution(store: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Production conversations and distinct users by the location of their IP.
+
+    Conversations without a valid or matching IP form one row with null location.
+    """
+    convs = in_scope(store).select(*KEY, "customer_id", ipv4_value(F.col("customer_ip_address")).alias("_ip"))
+    r = ranges.select("start_ip", "end_ip", "country", "city", "timezone_name")
+    matched = ip_range_join(convs, "_ip", r)
+    return matched.groupBy("country", "city", "timezone_name").agg(
+        F.count(F.lit(1)).alias("conversations"), F.count_distinct("customer_id").alias("users")
+    )

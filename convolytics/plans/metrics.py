@@ -124,3 +124,9 @@ def agent_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agent: volume, response time, escalation and negative feedback."""
     i = Inputs(spark, base_dir)
     return m.agent_scorecard(i.validated, i.store, i.feedback_ok)
+
+
+def geo_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Production conversations and users by location, using the IPv4 range table."""
+    i = Inputs(spark, base_dir)
+    return m.geo_distribution(i.store, i.table("ip_ranges"))
