@@ -62,6 +62,25 @@ def row_index(
     )
 
 
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    out: str,
+    width: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` within the key, up to and including each row."""
+    keys = list(keys)
+    df = _with_bucket(df, order[0], width).withColumn("_v", value)
+    upto = Window.partitionBy(*keys, _B).orderBy(*_order(order)).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_in", F.sum("_v").over(upto))
+    sums = df.groupBy(*keys, _B).agg(F.sum("_v").alias("_s"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, _B, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"))
+    return df.join(offsets, [*keys, _B]).withColumn(out, F.col("_off") + F.col("_in")).drop("_v", "_in", "_off", _B)
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
