@@ -26,7 +26,8 @@ from .store import STORE_COLUMNS
 OPS = ["rename", "mark", "delete", "update", "merge_metadata"]
 MAX_NAME = 255
 UPDATE_FIELDS = ["name", "is_marked", "customer_id", "device", "language", "metadata"]
-_ORDER = F.struct(F.col("ts"), F.col("edit_id"))
+def _order() -> Column:
+    return F.struct(F.col("ts"), F.col("edit_id"))
 
 
 def resolve_targets(requests: DataFrame, store: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def check_edits(edits: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _last(value: Column, applies: Column) -> Column:
-    return F.max_by(value, F.when(applies & value.isNotNull(), _ORDER))
+    return F.max_by(value, F.when(applies & value.isNotNull(), _order()))
 
 
 def apply_edits(store: DataFrame, checked: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def apply_edits(store: DataFrame, checked: DataFrame) -> DataFrame:
         _last(F.col("customer_id"), upd).alias("e_customer_id"),
         _last(F.col("device"), upd).alias("e_device"),
         _last(F.col("language"), upd).alias("e_language"),
-        _last(F.struct(F.col("metadata").alias("m"), _ORDER.alias("o")), upd & F.col("metadata").isNotNull()).alias("e_replace"),
+        _last(F.struct(F.col("metadata").alias("m"), _order().alias("o")), upd & F.col("metadata").isNotNull()).alias("e_replace"),
         F.bool_or(op == "delete").alias("e_deleted"),
         F.min(F.when(op == "delete", F.col("ts"))).alias("e_deleted_at"),
     )
@@ -126,8 +127,8 @@ def apply_edits(store: DataFrame, checked: DataFrame) -> DataFrame:
     merges = (
         ok.filter(op == "merge_metadata")
         .join(replaced_at, KEY, "left")
-        .filter(F.col("_ro").isNull() | (_ORDER > F.col("_ro")))
-        .select(*KEY, _ORDER.alias("_o"), F.explode(F.from_json(F.col("metadata"), "map<string,variant>")).alias("k", "v"))
+        .filter(F.col("_ro").isNull() | (_order() > F.col("_ro")))
+        .select(*KEY, _order().alias("_o"), F.explode(F.from_json(F.col("metadata"), "map<string,variant>")).alias("k", "v"))
         .groupBy(*KEY, "k")
         .agg(F.max_by("v", "_o").alias("v"))
         .groupBy(*KEY)
