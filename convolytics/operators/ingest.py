@@ -277,8 +277,14 @@ def entity_tables(validated: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_entity_tables(validated: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write the entity tables partitioned by environment and event date, and the quarantine."""
+def write_entity_tables(validated: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Write the entity tables partitioned by environment and event date, and the quarantine.
+
+    The validated events are written once first and every table is derived from that
+    written copy, so the ingest runs once and the lineage is cut.  Returns the copy.
+    """
+    validated.write.mode(mode).parquet(f"{out_dir}/validated")
+    validated = validated.sparkSession.read.parquet(f"{out_dir}/validated")
     for name, df in entity_tables(validated).items():
         (
             df.withColumn("event_date", utc_date(F.col("ts")))
@@ -287,3 +293,4 @@ def write_entity_tables(validated: DataFrame, out_dir: str, mode: str = "overwri
             .parquet(f"{out_dir}/{name}")
         )
     quarantine(validated).write.mode(mode).parquet(f"{out_dir}/quarantine")
+    return validated

@@ -63,3 +63,29 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of an input table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python on executors (``mapInPandas``) pickle functions by reference,
+    so workers must import ``convolytics``: a zip of it is written to the shared work
+    folder and added with ``addPyFile``.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "convolytics"), "zip", root_dir=os.path.dirname(package_dir), base_dir="convolytics"
+    )
+    sc.addPyFile(archive)
+    _shipped.add(app)

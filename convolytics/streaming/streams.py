@@ -113,8 +113,8 @@ def latest_version(spark: SparkSession, work: str, table: str) -> DataFrame:
 
 def write_ingest_tables(validated: DataFrame, out: str) -> None:
     """Refresh step of the streaming ingest: entity tables, quarantine and the outcome table."""
-    ig.write_entity_tables(validated, out)
-    ig.ingest_summary(validated).write.mode("overwrite").parquet(f"{out}/events")
+    written = ig.write_entity_tables(validated, out)
+    ig.ingest_summary(written).write.mode("overwrite").parquet(f"{out}/events")
 
 
 def stream_ingest_event_log(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
