@@ -16,9 +16,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "convolytics") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "convolytics", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with UTC time, AQE and no web UI, for tests and single-machine runs."""
-    spark = (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -29,8 +31,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -38,20 +42,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A local
+    Taken from the context (``spark.checkpoint.dir`` or ``setCheckpointDir``).  A local
     session without one gets a fresh private folder; a cluster session without one is
     an error, because a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster session")
-        root = tempfile.mkdtemp(prefix="convolytics-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = sc.getConf().get(CHECKPOINT_CONF, None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster session")
+            root = tempfile.mkdtemp(prefix="convolytics-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -73,19 +77,29 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (``mapInPandas``) pickle functions by reference,
     so workers must import ``convolytics``: a zip of it is written to the shared work
-    folder and added with ``addPyFile``.
+    folder (through Hadoop's file system API, so any cluster file system works) and
+    added with ``addPyFile``.
     """
-    import shutil
+    import io
+    import zipfile
 
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(
-        os.path.join(target, "convolytics"), "zip", root_dir=os.path.dirname(package_dir), base_dir="convolytics"
-    )
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = work_path(spark, "pyfiles") + "/convolytics.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _shipped.add(app)
