@@ -35,3 +35,8 @@ def conv(is_used=True, environment="production", **attrs):
     d = {"environment": environment, "is_used": is_used}
     d.update(attrs)
     return d
+
+
+def naive(seconds: float) -> dt.datetime:
+    """``at(seconds)`` as Spark returns it under a UTC session: without a time zone."""
+    return at(seconds).replace(tzinfo=None)
