@@ -43,11 +43,40 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_")
+
+
+def _empty_file_paths(spark: SparkSession, path: str) -> list[str]:
+    """Paths of zero-length files under ``path``, which the binary file scan leaves out.
+
+    The driver walks the listing Spark's file index would make anyway and keeps only
+    the empty files, so what it holds is bounded by their number.
+    """
+    sc = spark.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(path)
+    it = root.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(root, True)
+    out = []
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        if st.getLen() == 0 and not _hidden(p.getName()):
+            out.append(p.toString())
+    return out
+
+
 def read_attachment_files(spark: SparkSession, path: str) -> DataFrame:
     """Files found recursively under ``path`` as attachment rows: id from the leading
     digits of the name, base name, byte size and bytes.  Names starting with a dot or
-    an underscore are skipped."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    an underscore are skipped; empty files give size 0 and empty data."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length", "content")
+    empty = _empty_file_paths(spark, path)
+    if empty:
+        files = files.unionByName(
+            spark.createDataFrame([(p,) for p in empty], "path string").select(
+                "path", F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content")
+            )
+        )
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
     return files.filter(~name.startswith(".") & ~name.startswith("_")).select(
         F.regexp_extract(name, r"^(\d+)", 1).try_cast("bigint").alias("file_id"),

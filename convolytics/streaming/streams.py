@@ -33,8 +33,9 @@ BATCH_COLUMN = "batch_id"
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream of the files of table ``name`` (``<name>*.parquet``) under ``base_dir``."""
-    schema = spark.read.parquet(f"{base_dir}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(base_dir)
@@ -149,7 +150,7 @@ def hourly_token_cost(spark: SparkSession, base_dir: str, max_files: int | None
     model is the current value.
     """
     work = work_path(spark, "streams", "token_cost")
-    prices = broadcast_if_small(spark.read.parquet(f"{base_dir}/model_prices.parquet"))
+    prices = broadcast_if_small(spark.read.option("pathGlobFilter", "model_prices*.parquet").parquet(base_dir))
     usage = normalize_usage(table_stream(spark, base_dir, "token_usage", max_files))
     cost = F.col("prompt_tokens").cast("decimal(20,0)") * F.col("prompt_price") + F.col("completion_tokens").cast(
         "decimal(20,0)"
