@@ -3,10 +3,10 @@
 Pipeline (one shuffle of the wide rows, the rest on narrow columns):
 
 1. ``dedupe``: retried flushes repeat an envelope with the same ``event_id``; keep one.
-2. ``parse``: read the JSON payload once into typed columns (VARIANT based).
-3. ``fill``: an envelope without a conversation id belongs to the conversation its
+2. ``fill``: an envelope without a conversation id belongs to the conversation its
    producer last opened; an as-of lookup per producer, bucketed in time so one busy
-   producer does not land in one task.
+   producer does not land in one task, over only the rows that need it.
+3. ``parse``: read the JSON payload once into typed columns (VARIANT based).
 4. ``validate``: one ``when`` chain gives the first reject reason.
 5. ``position`` and ``environment``: per-conversation index of accepted events and the
    environment of the conversation's first accepted conversation event.
@@ -100,12 +100,21 @@ def parse(events: DataFrame) -> DataFrame:
 
 
 def fill_conversation_ids(events: DataFrame) -> DataFrame:
-    """Fill null conversation ids from the producer's latest conversation event at or before each event."""
-    opened = F.when(F.col("type") == "conversation", F.col("conversation_id"))
-    filled = fill_forward(events, ["producer_id"], ORDER, opened, "_open_conversation")
-    return filled.withColumn(
-        "conversation_id", F.coalesce(F.col("conversation_id"), F.col("_open_conversation"))
-    ).drop("_open_conversation").withColumn("agent_id", agent_key(F.col("agent_id")))
+    """Fill null conversation ids from the producer's latest conversation event at or before each event.
+
+    Only the events that need a fill, plus narrow marker rows of the conversation
+    events, go through the ordered per-producer lookup; every other event passes
+    straight through without a shuffle.
+    """
+    needs = F.col("conversation_id").isNull()
+    markers = events.filter((F.col("type") == "conversation") & ~needs).select(
+        "producer_id", *ORDER, F.col("conversation_id").alias("_open"), F.lit(False).alias("_query")
+    )
+    queries = events.filter(needs).withColumn("_open", F.lit(None).cast("string")).withColumn("_query", F.lit(True))
+    lookup = queries.unionByName(markers, allowMissingColumns=True)
+    filled = fill_forward(lookup, ["producer_id"], ORDER, F.col("_open"), "_open_conversation")
+    filled = filled.filter(F.col("_query")).withColumn("conversation_id", F.col("_open_conversation")).select(*events.columns)
+    return events.filter(~needs).unionByName(filled).withColumn("agent_id", agent_key(F.col("agent_id")))
 
 
 def reject_reason() -> Column:
@@ -134,8 +143,8 @@ def check_events(event_log: DataFrame) -> DataFrame:
 
     This is all most analytics need; ``index_events`` adds positions and environments.
     """
-    events = parse(dedupe(event_log))
-    return fill_conversation_ids(events).withColumn("reject_reason", reject_reason())
+    events = parse(fill_conversation_ids(dedupe(event_log)))
+    return events.withColumn("reject_reason", reject_reason())
 
 
 def index_events(checked: DataFrame) -> DataFrame:

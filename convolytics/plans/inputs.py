@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.feedback import accepted_feedback, check_feedback
 from ..operators.ingest import check_events, index_events
 from ..operators.store import merge_store
-from ..session import table_path
+from ..session import checkpoint_root, table_path
 
 
 class Inputs:
@@ -24,8 +24,16 @@ class Inputs:
 
     @cached_property
     def validated(self) -> DataFrame:
-        """Every distinct event with its payload columns and reject reason."""
-        return check_events(self.table("event_log"))
+        """Every distinct event with its payload columns and reject reason.
+
+        Most jobs read these events in several branches (the conversation table, the
+        metric itself, the scope).  They are computed once and written to the shared
+        checkpoint folder, so each branch reads the written copy instead of repeating
+        the dedupe, the producer lookup and the JSON parsing; losing an executor then
+        costs a re-read, not a recomputation.
+        """
+        checkpoint_root(self.spark)
+        return check_events(self.table("event_log")).checkpoint(eager=True)
 
     @cached_property
     def indexed(self) -> DataFrame:
@@ -34,8 +42,11 @@ class Inputs:
 
     @cached_property
     def store(self) -> DataFrame:
-        """The conversation table after merging this batch (new ids left null; analytics do not need them)."""
-        return merge_store(self.table("conv_store"), self.validated, assign_ids=False)
+        """The conversation table after merging this batch (new ids left null; analytics do not need them).
+
+        Written once to the checkpoint folder: metrics read it for the scope several times.
+        """
+        return merge_store(self.table("conv_store"), self.validated, assign_ids=False).checkpoint(eager=True)
 
     @cached_property
     def store_with_ids(self) -> DataFrame:
