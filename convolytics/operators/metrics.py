@@ -17,6 +17,7 @@ from ..functions.times import iso_weekday, seconds_between, utc_date, utc_hour
 from .ingest import KEY, TOKEN_ACTION, accepted, actions, buttons, messages
 from .ordered import previous_row
 from .store import in_scope
+from .tokens import broadcast_if_small
 
 ESCALATION_ACTIONS = ["fallback_to_human", "open_ticket", "ticket", "contact_human"]
 SENTIMENTS = ["positive", "neutral", "negative"]
@@ -288,6 +289,10 @@ def ip_range_join(df: DataFrame, ip_value: str, ranges: DataFrame) -> DataFrame:
     blocks = ranges.withColumn(
         "_block", F.explode(F.sequence(F.shiftright("start_ip", _BLOCK_BITS), F.shiftright("end_ip", _BLOCK_BITS)))
     )
+    # Many conversations can share one /16 block, so a small block table is broadcast
+    # (its size checked first); a large one falls back to a shuffle join, where
+    # adaptive execution splits hot blocks.
+    blocks = broadcast_if_small(blocks)
     left = df.withColumn("_block", F.shiftright(F.col(ip_value), _BLOCK_BITS))
     cond = (left["_block"] == blocks["_block"]) & left[ip_value].between(blocks["start_ip"], blocks["end_ip"])
     return left.join(blocks, cond, "left").drop("_block")

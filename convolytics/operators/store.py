@@ -20,7 +20,8 @@ STORE_COLUMNS = [
     "ended_at", "deleted_at", "metadata", "geo_location",
 ]
 GEO_TYPE = "struct<ip_address:string,city:string,country:string,timezone_name:string>"
-ID_BUCKETS = 64
+# Fixed, so ids do not depend on any setting; bounds the broadcast offset table.
+ID_BUCKETS = 4096
 
 
 def batch_conversations(validated: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def dense_ids(df: DataFrame, key_cols: list[str], start: int, out: str = "id", b
     """Number the rows ``start, start+1, ...`` deterministically by key, without a global sort.
 
     Keys are hashed into ``buckets``; rows are numbered within a bucket in key order
-    and offset by the sizes of the earlier buckets (a table of ``buckets`` rows).
+    and offset by the sizes of the earlier buckets, a table of at most ``buckets``
+    rows that is broadcast.  The same keys always get the same ids.
     """
     b = F.pmod(F.xxhash64(*key_cols), F.lit(buckets))
     df = df.withColumn("_idb", b)

@@ -83,7 +83,8 @@ batch AS (
         arg_min({'v': device}, (ts, seq, event_id)) FILTER (WHERE type = 'conversation').v AS f_device,
         arg_min({'v': source}, (ts, seq, event_id)) FILTER (WHERE type = 'conversation').v AS f_source,
         arg_min({'v': language}, (ts, seq, event_id)) FILTER (WHERE type = 'conversation').v AS f_language,
-        arg_min({'v': conv_environment}, (ts, seq, event_id)) FILTER (WHERE type = 'conversation').v AS f_env
+        arg_min({'v': conv_environment}, (ts, seq, event_id)) FILTER (WHERE type = 'conversation').v AS f_env,
+        arg_min({'v': metadata}, (ts, seq, event_id)) FILTER (WHERE type = 'conversation').v AS f_metadata
     FROM acc GROUP BY ALL
 ),
 store AS (
@@ -102,7 +103,8 @@ store AS (
         COALESCE(s.is_marked, false) AS is_marked,
         COALESCE(s.is_deleted, false) AS is_deleted,
         CASE WHEN s.id IS NULL THEN b.b_start ELSE least(s.started_at, b.b_start) END AS started_at,
-        CASE WHEN s.id IS NULL THEN b.b_end ELSE greatest(s.ended_at, b.b_end) END AS ended_at
+        CASE WHEN s.id IS NULL THEN b.b_end ELSE greatest(s.ended_at, b.b_end) END AS ended_at,
+        CASE WHEN s.id IS NULL THEN b.f_metadata ELSE s.metadata END AS metadata
     FROM conv_store s FULL OUTER JOIN batch b ON s.agent_id = b.agent_id AND s.conversation_id = b.conversation_id
 ),
 scope AS (
@@ -123,4 +125,48 @@ pairs AS (
         SELECT *, lag(sender) OVER w AS prev_sender, lag(ts) OVER w AS prev_ts
         FROM scoped_msgs WINDOW w AS (PARTITION BY agent_id, conversation_id ORDER BY ts, seq, event_id, part)
     ) WHERE sender = 'agent' AND prev_sender = 'end_user'
+),
+live_store AS (
+    SELECT * FROM store WHERE NOT is_deleted
+),
+fb_checked AS (
+    SELECT f.* REPLACE (COALESCE(f.agent_id, 'default') AS agent_id), CASE
+        WHEN f.conversation_id IS NULL OR regexp_full_match(f.conversation_id, '[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*') THEN 'missing_conversation_id'
+        WHEN s.conversation_id IS NULL THEN 'unknown_conversation'
+        WHEN f.sentiment IS NULL OR f.sentiment NOT IN ('positive', 'neutral', 'negative') THEN 'invalid_sentiment'
+        WHEN f.source IS NULL OR f.source NOT IN ('customer', 'platform') THEN 'invalid_source'
+        WHEN length(f.comment) > 5000 THEN 'comment_too_long'
+    END AS reject_reason
+    FROM feedback f LEFT JOIN store s ON s.agent_id = COALESCE(f.agent_id, 'default') AND s.conversation_id = f.conversation_id
+),
+fb_ok AS (
+    SELECT feedback_id, created_at, agent_id, conversation_id, sentiment, source, NULLIF(comment, '') AS comment, metadata
+    FROM fb_checked WHERE reject_reason IS NULL
+),
+acts AS (
+    SELECT a.*,
+        CASE WHEN regexp_full_match(started_at_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?') THEN TRY_CAST(started_at_text AS TIMESTAMPTZ) END AS started_at,
+        CASE WHEN regexp_full_match(ended_at_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?') THEN TRY_CAST(ended_at_text AS TIMESTAMPTZ) END AS ended_at
+    FROM acc a WHERE type = 'action'
+),
+scoped_calls AS (
+    SELECT c.*, COALESCE(c.duration_ms::DOUBLE, (epoch_us(c.ended_at) - epoch_us(c.started_at)) / 1000.0) AS effective_ms
+    FROM acts c SEMI JOIN scope s USING (agent_id, conversation_id)
+    WHERE c.action_name <> 'token_usage'
+),
+clicks AS (
+    SELECT a.* FROM acc a SEMI JOIN scope s USING (agent_id, conversation_id) WHERE a.type = 'button'
+),
+timeline_rows AS (
+    SELECT agent_id, conversation_id, event_id, ts, seq, part, sender, content, NULL::VARCHAR AS action_name FROM msgs
+    UNION ALL
+    SELECT agent_id, conversation_id, event_id, ts, seq, 0 AS part, 'agent' AS sender,
+        'Action ' || action_name || ' performed' AS content, action_name
+    FROM acc WHERE type = 'action' AND action_name <> 'token_usage'
+),
+tl AS (
+    SELECT agent_id, conversation_id,
+        (row_number() OVER (PARTITION BY agent_id, conversation_id ORDER BY ts, seq, event_id, part) - 1)::INT AS position,
+        event_id, ts, sender, content, action_name, seq, part
+    FROM timeline_rows
 )
