@@ -152,8 +152,8 @@ def hourly_token_cost(spark: SparkSession, base_dir: str, max_files: int | None
     work = work_path(spark, "streams", "token_cost")
     prices = broadcast_if_small(spark.read.option("pathGlobFilter", "model_prices*.parquet").parquet(base_dir))
     usage = normalize_usage(table_stream(spark, base_dir, "token_usage", max_files))
-    cost = F.col("prompt_tokens").cast("decimal(20,0)") * F.col("prompt_price") + F.col("completion_tokens").cast(
-        "decimal(20,0)"
+    cost = F.col("prompt_tokens").cast("decimal(18,0)") * F.col("prompt_price") + F.col("completion_tokens").cast(
+        "decimal(18,0)"
     ) * F.col("completion_price")
     windowed = (
         usage.withWatermark("ts", EVENT_WATERMARK)

@@ -8,6 +8,7 @@ import json
 import math
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = [
     "event_log", "attachment_files", "token_usage", "feedback", "conv_store", "conv_edits", "conv_exports",
@@ -26,10 +27,12 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -48,9 +51,30 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return f"{v:.3f}"
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return str(v)
+
+
 def normalise(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_key(x)) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal row lists, floats compared with a relative tolerance."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -66,7 +90,6 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    only_a = [x for x, y in zip(a, b) if not _close(x, y)][:limit]
+    only_b = [y for x, y in zip(a, b) if not _close(x, y)][:limit]
     return f"spark rows {len(a)}, reference rows {len(b)}\nonly spark: {only_a}\nonly reference: {only_b}"
