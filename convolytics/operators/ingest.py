@@ -268,6 +268,35 @@ def attachment_events(validated: DataFrame) -> DataFrame:
     )
 
 
+def attachments(validated: DataFrame, files: DataFrame) -> DataFrame:
+    """Files of accepted events, one row per file.
+
+    A file sent with a message inherits the message's key, id (``message_id``),
+    sender and metadata; a standalone attachments event's files default to the
+    sender ``end_user``.  The bytes stay in their own column so other queries prune them.
+    """
+    carriers = accepted(validated).filter(F.col("type").isin("question", "answer", "full", "attachments"))
+    t = F.col("type")
+    carrier_sender = (
+        F.when(t == "question", "end_user").when(t == "answer", "agent")
+        .when(t == "attachments", F.coalesce(F.col("payload_sender"), F.lit("end_user")))
+    )
+    pos, env = _indexed(carriers)
+    c = carriers.select(
+        "event_id", "agent_id", "conversation_id", "ts", pos.alias("event_position"), env.alias("environment"),
+        F.when(t != "attachments", F.col("event_id")).alias("message_id"),
+        carrier_sender.alias("_sender"), _metadata_or_empty().alias("metadata"),
+    )
+    f = files.select("file_id", "event_id", "position", F.col("sender").alias("file_sender"), "mode", "filename",
+                     "mime_type", "content_type", "data_b64", "data", "extra")
+    return c.join(f, "event_id").select(
+        "file_id", "event_id", "message_id", "position", "agent_id", "conversation_id", "ts", "event_position",
+        F.coalesce(F.col("_sender"), F.col("file_sender")).alias("sender"), "mode", "filename",
+        F.coalesce(F.col("mime_type"), F.col("content_type")).alias("mime_type"), "data_b64", "data", "extra",
+        "metadata", "environment",
+    )
+
+
 def quarantine(validated: DataFrame) -> DataFrame:
     """Rejected events with their reason."""
     return validated.filter(F.col("reject_reason").isNotNull()).select(
@@ -286,7 +315,9 @@ def entity_tables(validated: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_entity_tables(validated: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
+def write_entity_tables(
+    validated: DataFrame, out_dir: str, mode: str = "overwrite", files: DataFrame | None = None
+) -> DataFrame:
     """Write the entity tables partitioned by environment and event date, and the quarantine.
 
     The validated events are written once first and every table is derived from that
@@ -294,7 +325,10 @@ def write_entity_tables(validated: DataFrame, out_dir: str, mode: str = "overwri
     """
     validated.write.mode(mode).parquet(f"{out_dir}/validated")
     validated = validated.sparkSession.read.parquet(f"{out_dir}/validated")
-    for name, df in entity_tables(validated).items():
+    tables = entity_tables(validated)
+    if files is not None:
+        tables["attachments"] = attachments(validated, files)
+    for name, df in tables.items():
         (
             df.withColumn("event_date", utc_date(F.col("ts")))
             .write.mode(mode)

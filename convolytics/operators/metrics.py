@@ -309,3 +309,36 @@ def geo_distribution(store: DataFrame, ranges: DataFrame) -> DataFrame:
     return matched.groupBy("country", "city", "timezone_name").agg(
         F.count(F.lit(1)).alias("conversations"), F.count_distinct("customer_id").alias("users")
     )
+
+
+def tool_latency_percentiles(validated: DataFrame, store: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per tool: calls and the 50th, 90th and 99th percentile of effective duration.
+
+    Uses mergeable approximate-percentile sketches (bounded memory per group), so a
+    tool called billions of times is summarised without collecting its durations.
+    """
+    pct_expr = F.percentile_approx("effective_ms", [0.5, 0.9, 0.99], accuracy)
+    return (
+        tool_calls(validated, store)
+        .groupBy("action_name")
+        .agg(F.count(F.lit(1)).alias("calls"), F.count("effective_ms").alias("timed_calls"), pct_expr.alias("_p"))
+        .select("action_name", "calls", "timed_calls", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p90_ms"),
+                F.col("_p")[2].alias("p99_ms"))
+    )
+
+
+def resolution_rate(validated: DataFrame, store: DataFrame, feedback_ok: DataFrame) -> DataFrame:
+    """Per agent: production conversations, how many were escalated, how many got negative
+    customer feedback, and the share resolved (neither)."""
+    scope = scope_keys(store)
+    negative = (
+        feedback_ok.filter((F.col("source") == "customer") & (F.col("sentiment") == "negative"))
+        .groupBy(*KEY).agg(F.lit(True).alias("negative"))
+    )
+    per_key = scope.join(escalated_keys(validated), KEY, "left").join(negative, KEY, "left").select(
+        "agent_id", F.coalesce(F.col("escalated"), F.lit(False)).alias("e"), F.coalesce(F.col("negative"), F.lit(False)).alias("n")
+    )
+    return per_key.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("conversations"), F.count_if(F.col("e")).alias("escalated"),
+        F.count_if(F.col("n")).alias("negative_feedback"), F.count_if(~F.col("e") & ~F.col("n")).alias("resolved"),
+    ).withColumn("resolution_pct", pct(F.col("resolved"), F.col("conversations")))

@@ -130,3 +130,15 @@ def geo_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production conversations and users by location, using the IPv4 range table."""
     i = Inputs(spark, base_dir)
     return m.geo_distribution(i.store, i.table("ip_ranges"))
+
+
+def tool_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """p50, p90 and p99 effective duration per tool in production conversations."""
+    i = Inputs(spark, base_dir)
+    return m.tool_latency_percentiles(i.validated, i.store)
+
+
+def resolution_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per agent: share of production conversations resolved without escalation or negative feedback."""
+    i = Inputs(spark, base_dir)
+    return m.resolution_rate(i.validated, i.store, i.feedback_ok)

@@ -107,3 +107,16 @@ def test_entity_tables_written_partitioned(spark, tmp_path):
     acts = spark.read.parquet(str(tmp_path / "actions")).collect()
     assert acts[0].effective_ms == 1000.0 and acts[0].environment == "production"
     assert (tmp_path / "actions" / "environment=production").exists()
+
+
+def test_files_inherit_their_message(spark):
+    from tests.test_attachments import files_df
+
+    rows = [event(1, "conversation", 0, conv()), event(2, "answer", 1, {"content": "see file", "metadata": {"k": 1}}),
+            event(3, "attachments", 2, {"metadata": {}}), event(4, "question", 3, {"content": ""})]
+    files = files_df(spark, [{"event_id": 2, "sender": "end_user"}, {"event_id": 3, "sender": "agent"},
+                             {"event_id": 4}, {"event_id": 99}])
+    got = {r.file_id: r for r in ig.attachments(ig.validate_events(event_log(spark, rows)), files).collect()}
+    assert set(got) == {1, 2}  # files of the rejected event and of an unknown event are left out
+    assert (got[1].message_id, got[1].sender, got[1].metadata) == (2, "agent", '{"k":1}')
+    assert (got[2].message_id, got[2].sender) == (None, "end_user")

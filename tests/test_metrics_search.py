@@ -86,3 +86,14 @@ def test_page_is_stable_and_counts(spark):
     assert all(r.started_at is None for r in p)
     with pytest.raises(ValueError):
         s.page(store, 1, 101)
+
+
+def test_latency_percentiles_match_exact_ranks(spark):
+    rows = [event(0, "conversation", 0, conv())] + [
+        event(i, "action", i, {"action_name": "lookup", "duration_ms": i}) for i in range(1, 101)
+    ]
+    v, store = inputs(spark, rows)
+    r = m.tool_latency_percentiles(v, store).first()
+    durations = sorted(range(1, 101))
+    exact = [durations[int(q * len(durations)) - 1] for q in (0.5, 0.9, 0.99)]  # smallest value with rank >= q*n
+    assert (r.calls, r.p50_ms, r.p90_ms, r.p99_ms) == (100, *map(float, exact))
