@@ -11,6 +11,6 @@ WITH n AS (
                    + COALESCE(CASE WHEN json_type(raw_usage, '$.output_tokens') IN ('BIGINT', 'UBIGINT') THEN json_extract(raw_usage, '$.output_tokens')::BIGINT END, 0) END, 0) AS t
     FROM token_usage
 )
-SELECT time_bucket(INTERVAL 1 HOUR, n.ts) AS window_start, n.model, count(*)::BIGINT AS calls, sum(t)::BIGINT AS total_tokens,
+SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, n.ts AT TIME ZONE 'UTC')) AS window_start, n.model, count(*)::BIGINT AS calls, sum(t)::BIGINT AS total_tokens,
     sum(p * pr.prompt_price + c * pr.completion_price)::DECIMAL(38, 8) AS cost
 FROM n LEFT JOIN model_prices pr ON pr.model = n.model GROUP BY ALL

@@ -145,8 +145,8 @@ fb_ok AS (
 ),
 acts AS (
     SELECT a.*,
-        CASE WHEN regexp_full_match(started_at_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?') THEN TRY_CAST(started_at_text AS TIMESTAMPTZ) END AS started_at,
-        CASE WHEN regexp_full_match(ended_at_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?') THEN TRY_CAST(ended_at_text AS TIMESTAMPTZ) END AS ended_at
+        CASE WHEN regexp_full_match(started_at_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?') THEN TRY_CAST(CASE WHEN regexp_matches(started_at_text, '(Z|[+-]\d{2}:?\d{2})$') THEN started_at_text ELSE started_at_text || '+00:00' END AS TIMESTAMPTZ) END AS started_at,
+        CASE WHEN regexp_full_match(ended_at_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?') THEN TRY_CAST(CASE WHEN regexp_matches(ended_at_text, '(Z|[+-]\d{2}:?\d{2})$') THEN ended_at_text ELSE ended_at_text || '+00:00' END AS TIMESTAMPTZ) END AS ended_at
     FROM acc a WHERE type = 'action'
 ),
 scoped_calls AS (
