@@ -97,3 +97,30 @@ def test_latency_percentiles_match_exact_ranks(spark):
     durations = sorted(range(1, 101))
     exact = [durations[int(q * len(durations)) - 1] for q in (0.5, 0.9, 0.99)]  # smallest value with rank >= q*n
     assert (r.calls, r.p50_ms, r.p90_ms, r.p99_ms) == (100, *map(float, exact))
+
+
+def test_custom_report_rollup(spark):
+    from convolytics.operators import reporting as rp
+    from tests.test_attachments import files_df
+    from tests.test_tokens import usage
+
+    rows = [
+        event(1, "conversation", 0, conv(device="mobile"), conversation_id="k1"),
+        event(2, "question", 1, {"content": "a"}, conversation_id="k1"),
+        event(3, "answer", 3, {"content": "b"}, conversation_id="k1"),
+        event(4, "conversation", 0, conv(device="desktop"), conversation_id="k2", agent_id="a2"),
+        event(5, "action", 2, {"action_name": "ticket"}, conversation_id="k2", agent_id="a2"),
+    ]
+    v, store = inputs(spark, rows)
+    scope = store.filter(F.col("environment") == "production")
+    fb = spark.createDataFrame([], "agent_id string, conversation_id string, sentiment string, source string")
+    facts = rp.conversation_facts(scope, v, fb, usage(spark, [dict(agent_id="a1", conversation_id="k1", total_tokens=7)]),
+                                  files_df(spark, [{"event_id": 2}]))
+    out = rp.custom_report(facts, by=["agent_id"], grain="day", subtotals=True).collect()
+    total = [r for r in out if r.level == 3][0]
+    assert (total.conversations, total.messages, total.total_tokens, total.attachments) == (2, 2, 7, 1)
+    assert total.escalation_pct == 50.0 and total.mean_response_seconds == 2.0
+    per_agent = {r.agent_id: r.conversations for r in out if r.level == 0}
+    assert per_agent == {"a1": 1, "a2": 1}
+    with pytest.raises(ValueError):
+        rp.custom_report(facts, metrics=["nope"])
