@@ -14,6 +14,7 @@ def custom_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every metric for production conversations per day, by agent and device, with
     subtotals per day and agent, per day, and overall."""
     i = Inputs(spark, base_dir)
+    events = i.validated
     scope = find_conversations(in_scope(i.store))
-    facts = rp.conversation_facts(scope, i.validated, i.feedback_ok, i.table("token_usage"), i.table("attachment_files"))
+    facts = rp.conversation_facts(scope, events, i.feedback_ok, i.table("token_usage"), i.table("attachment_files"))
     return rp.custom_report(facts, by=["agent_id", "device"], grain="day", subtotals=True)

@@ -31,12 +31,12 @@ def running_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_token_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """One token-usage action per flush, placed before the flush's last item."""
     i = Inputs(spark, base_dir)
-    return tk.attach_token_actions(i.validated, i.table("token_usage"))
+    return tk.attach_token_actions(i.events, i.table("token_usage"))
 
 
 def token_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-call use recovered from producers' cumulative counters."""
-    return tk.token_deltas(Inputs(spark, base_dir).validated)
+    return tk.token_deltas(Inputs(spark, base_dir).events)
 
 
 def token_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
