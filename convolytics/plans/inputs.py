@@ -24,31 +24,27 @@ class Inputs:
 
     @cached_property
     def events(self) -> DataFrame:
-        """Every distinct event with its payload columns and reject reason, computed
-        lazily inside the job (for jobs that read the events in one branch only)."""
+        """Every distinct event with its payload columns and reject reason, as a lazy plan."""
         return check_events(self.table("event_log"))
 
     @cached_property
     def validated(self) -> DataFrame:
-        """The same events as ``events``, written once for jobs that read them in several branches.
-
-        Most analytics jobs read these events in several branches (the conversation table, the
-        metric itself, the scope).  They are computed once and written to the shared
-        checkpoint folder, so each branch reads the written copy instead of repeating
-        the dedupe, the producer lookup and the JSON parsing; losing an executor then
-        costs a re-read, not a recomputation.
+        """The same events as ``events``, written once to the shared checkpoint folder.
+
+        Jobs read these events in several branches: the producer lookup and the
+        ordered per-key helpers join their own summaries, and most analytics read the
+        events for the conversation table, the metric and the scope.  Written once,
+        each branch reads the copy instead of repeating the dedupe, the producer
+        lookup and the JSON parsing; losing an executor then costs a re-read, not a
+        recomputation.
         """
         checkpoint_root(self.spark)
         return self.events.checkpoint(eager=True)
 
     @cached_property
     def indexed(self) -> DataFrame:
-        """``events`` plus per-conversation position and environment of accepted events."""
-        return index_events(self.events)
-
-    def _events_for_store(self) -> DataFrame:
-        """The checkpointed events when the job also reads them elsewhere (touched first), else the lazy ones."""
-        return self.validated if "validated" in self.__dict__ else self.events
+        """``validated`` plus per-conversation position and environment of accepted events."""
+        return index_events(self.validated)
 
     @cached_property
     def store(self) -> DataFrame:
@@ -56,12 +52,12 @@ class Inputs:
 
         Written once to the checkpoint folder: metrics read it for the scope several times.
         """
-        return merge_store(self.table("conv_store"), self._events_for_store(), assign_ids=False).checkpoint(eager=True)
+        return merge_store(self.table("conv_store"), self.validated, assign_ids=False).checkpoint(eager=True)
 
     @cached_property
     def store_with_ids(self) -> DataFrame:
         """The conversation table after merging this batch, new conversations numbered."""
-        return merge_store(self.table("conv_store"), self._events_for_store(), assign_ids=True)
+        return merge_store(self.table("conv_store"), self.validated, assign_ids=True)
 
     @cached_property
     def checked_feedback(self) -> DataFrame:

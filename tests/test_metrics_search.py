@@ -68,7 +68,9 @@ def test_metadata_pairs_and_filters(spark):
         row(4, "k4", metadata="not json"),
         row(5, "k5", metadata='{"n": 5, "b": true}', is_deleted=True),
     ])
-    keys = lambda df: sorted(r.conversation_id for r in df.collect())
+    def keys(df):
+        return sorted(r.conversation_id for r in df.collect())
+
     assert keys(s.find_conversations(store, metadata="plan:pro,segment.tier:gold")) == ["k1"]
     assert keys(s.find_conversations(store, metadata={"n": 5, "b": "true"})) == []
     assert keys(s.find_conversations(store, metadata={"n": 5, "b": "true"}, include_deleted=True)) == ["k5"]

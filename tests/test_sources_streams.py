@@ -1,4 +1,4 @@
-"""File sources, export import and streaming jobs (inputs written by the tests)."""
+"""File sources, export import and streaming jobs (inputs made up and written by the tests)."""
 
 from __future__ import annotations
 
@@ -79,7 +79,9 @@ def test_stream_ingest_equals_batch_across_batches_and_restart(spark, data_root,
     work = str(tmp_path / "work")
     files = sorted(folder.glob("event_log_*.parquet"))
     hidden = files[-1].rename(folder / "later.bin")  # not yet arrived
-    stream = lambda: streams.table_stream(spark, str(folder), "event_log", max_files=1)
+    def stream():
+        return streams.table_stream(spark, str(folder), "event_log", max_files=1)
+
     streams.stream_ingest(spark, stream(), work, streams.write_ingest_tables)
     hidden.rename(files[-1])  # arrives; the query restarts from its checkpoint
     streams.stream_ingest(spark, stream(), work, streams.write_ingest_tables)
