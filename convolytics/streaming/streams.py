@@ -112,16 +112,25 @@ def latest_version(spark: SparkSession, work: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{work}/derived/{versions[-1]}/{table}")
 
 
-def write_ingest_tables(validated: DataFrame, out: str) -> None:
-    """Refresh step of the streaming ingest: entity tables, quarantine and the outcome table."""
-    written = ig.write_entity_tables(validated, out)
-    ig.ingest_summary(written).write.mode("overwrite").parquet(f"{out}/events")
+def ingest_tables_writer(files: DataFrame | None = None) -> Callable[[DataFrame, str], None]:
+    """Refresh step of the streaming ingest: entity tables (with the files of accepted
+    events when a file table is given), quarantine and the outcome table."""
+
+    def write(validated: DataFrame, out: str) -> None:
+        written = ig.write_entity_tables(validated, out, files=files)
+        ig.ingest_summary(written).write.mode("overwrite").parquet(f"{out}/events")
+
+    return write
+
+
+write_ingest_tables = ingest_tables_writer()
 
 
 def stream_ingest_event_log(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """The event-log ingest run as a stream; the final outcome table equals the batch job's."""
     work = work_path(spark, "streams", "ingest")
-    stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, write_ingest_tables)
+    files = spark.read.option("pathGlobFilter", "attachment_files*.parquet").parquet(base_dir)
+    stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, ingest_tables_writer(files))
     return latest_version(spark, work, "events")
 
 
