@@ -139,10 +139,15 @@ def action_catalog(validated: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _share_by(store: DataFrame, attr: str) -> DataFrame:
-    counts = in_scope(store).groupBy(attr).agg(F.count(F.lit(1)).alias("conversations"))
-    # One row per distinct attribute value: a small dimension, so one window is fine.
-    total = F.sum("conversations").over(Window.partitionBy())
-    return counts.withColumn("share_pct", pct(F.col("conversations"), total))
+    """Conversations in scope per value of ``attr`` with each value's share.
+
+    The attribute is free text, so the number of distinct values is not bounded; the
+    scope total is one scalar aggregate rather than a window over all groups.
+    """
+    scope = in_scope(store)
+    total = scope.count()
+    counts = scope.groupBy(attr).agg(F.count(F.lit(1)).alias("conversations"))
+    return counts.withColumn("share_pct", pct(F.col("conversations"), F.lit(total)))
 
 
 def device_usage(store: DataFrame) -> DataFrame:
@@ -217,8 +222,10 @@ def button_engagement(validated: DataFrame, store: DataFrame) -> DataFrame:
     agg = per_key.groupBy("button_event", "label", "value").agg(
         F.sum("clicks").cast("long").alias("clicks"), F.count(F.lit(1)).alias("conversations")
     )
-    event_total = F.sum("clicks").over(Window.partitionBy("button_event"))
-    return agg.withColumn("share_pct", pct(F.col("clicks"), event_total)).select(
+    # Labels and values are free text: per-event totals are an aggregate joined back,
+    # not a window holding every label of an event in one group.
+    totals = agg.groupBy("button_event").agg(F.sum("clicks").alias("_event_clicks"))
+    return agg.join(totals, "button_event").withColumn("share_pct", pct(F.col("clicks"), F.col("_event_clicks"))).select(
         "button_event", "label", "value", "clicks", "share_pct", "conversations"
     )
 
