@@ -126,3 +126,17 @@ def test_custom_report_rollup(spark):
     assert per_agent == {"a1": 1, "a2": 1}
     with pytest.raises(ValueError):
         rp.custom_report(facts, metrics=["nope"])
+
+
+def test_shares_add_up_and_null_is_a_row(spark):
+    v, store = inputs(spark, [
+        event(1, "conversation", 0, conv(device="mobile"), conversation_id="k1"),
+        event(2, "conversation", 0, conv(device="Mobile"), conversation_id="k2"),
+        event(3, "conversation", 0, conv(), conversation_id="k3"),
+        event(4, "conversation", 0, conv(device="mobile", environment="development"), conversation_id="k4"),
+    ])
+    rows = {r.device: (r.conversations, r.share_pct) for r in m.device_usage(store).collect()}
+    assert set(rows) == {"mobile", "Mobile", None}
+    assert sum(p for _, p in rows.values()) == pytest.approx(100.0)
+    empty = store.filter(F.lit(False))
+    assert m.device_usage(empty).count() == 0
