@@ -31,17 +31,22 @@ from .components import components
 from .tables import read_table, saved
 from .words import Words, blocks, mix, ngrams, split_words
 
+#: Documents to compare reach every task as a list of ids up to this number (8 bytes each); more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Likeness:
     """Sets of ``words``-word n-grams are linked when 100 * shared >= ``percent`` * union.
 
-    ``common`` bounds how many n-grams are put last for being frequent; it changes only speed.
+    N-grams of at least ``many`` documents are put last in rows, at most ``common`` of them.
+    These two change only speed.
     """
 
     words: int = 5
     percent: int = 80
-    common: int = 200_000
+    many: int = 20
+    common: int = 1_000_000
 
 
 def gram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,42 +72,50 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _common_grams(docs: DataFrame, like: Likeness) -> np.ndarray:
-    """Hashes of n-grams that many documents share, from counts within every task; at most ``like.common``."""
+def _counted(grams: np.ndarray) -> np.ndarray:
+    """Which n-grams are counted: half of them, enough to fill the first part of most rows."""
+    return grams < np.uint64(1 << 63)
+
+
+def _count_key(grams: np.ndarray) -> np.ndarray:
+    """32 bits of a counted hash; where two n-grams share them, both count as frequent, which is harmless."""
+    return (grams >> np.uint64(31)).astype(np.uint32).view(np.int32)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        size = texts = 0
 
-        def counted() -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate(held), return_counts=True)
-            many = n >= max(3, texts // 2000)
-            return pa.record_batch([pa.array(grams[many].view(np.int64)), pa.array(n[many])], ["gram", "n"])
+def _common_grams(docs: DataFrame, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of n-grams that many documents share, and their places from the rarest on."""
 
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in blocks(batch.column(0)):
-                words = split_words(batch.column(0)[b], lower=True)
-                grams = gram_sets(words, like.words)[1]
-                # First parts of rows hold small hashes, so larger ones need no count.
-                held.append(grams[grams < np.uint64(1 << 62)])
-                size, texts = size + len(held[-1]), texts + words.texts
-                if size > 4_000_000:
-                    yield counted()
-                    held, size, texts = [], 0, 0
-        if size:
-            yield counted()
-
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = counts.where("n >= 20").orderBy(F.desc("n"), "gram").limit(like.common).select("gram").toArrow()
-    return np.sort(rows.column(0).to_numpy().view(np.uint64))
-
-
-def _rows(docs: DataFrame, common: np.ndarray, like: Likeness) -> DataFrame:
-    """Per document: the size of its set, two fingerprints of the set and the first part of its row."""
+                grams = gram_sets(split_words(batch.column(0)[b], lower=True), like.words)[1]
+                yield pa.record_batch([pa.array(_count_key(grams[_counted(grams)]))], ["key"])
+
+    counts = docs.select("text").mapInArrow(keys, "key int").groupBy("key").count().where(F.col("count") >= like.many)
+    rows = counts.orderBy(F.desc("count"), "key").limit(like.common).toArrow()
+    key = rows.column("key").to_numpy()
+    order = np.argsort(key)
+    return key[order], len(key) - order
+
+
+def _rows(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], like: Likeness) -> DataFrame:
+    """Per document: the size of its set, two fingerprints of the set and the first part of its row.
+
+    Columns are ordered by hash, except that frequent ones come after the other counted
+    ones, from the rarest on, and those that were not counted come last.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
+    def places(grams: np.ndarray) -> np.ndarray:
+        keys, rank = shared.value
+        place = np.where(_counted(grams), 0, len(keys) + 1)
+        if len(keys):
+            key = _count_key(grams)
+            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+            place = np.where((keys[at] == key) & (place == 0), rank[at], place)
+        return place
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = shared.value
         for batch in batches:
             for b in blocks(batch.column(1)):
                 part = batch.slice(b.start, b.stop - b.start)
@@ -111,10 +124,7 @@ def _rows(docs: DataFrame, common: np.ndarray, like: Likeness) -> DataFrame:
                 sums = [np.zeros(len(part), np.uint64), np.zeros(len(part), np.uint64)]
                 np.add.at(sums[0], doc, mix(grams + np.uint64(1)))
                 np.add.at(sums[1], doc, mix(grams + np.uint64(2)))
-                if len(late):
-                    is_late = late[np.minimum(np.searchsorted(late, grams), len(late) - 1)] == grams
-                    order = np.lexsort((grams, is_late, doc))
-                    grams = grams[order]
+                grams = grams[np.lexsort((grams, places(grams), doc))]
                 length = np.where(n > 0, n - -(-like.percent * n // 100) + 1, 0)
                 rank = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
                 first = grams[rank < length[doc]]
@@ -149,7 +159,8 @@ def _sizes_fit(a: Column, b: Column, like: Likeness) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) whose whole sets are alike enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     sets = saved(_whole_sets(docs.join(ids, "doc_id", "left_semi"), like), "sets").dropDuplicates(["id"])
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("ga"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("gb"))
