@@ -36,7 +36,7 @@ def resolve_targets(requests: DataFrame, store: DataFrame) -> DataFrame:
     An id of only ASCII digits names the row with that server id, whatever the agent;
     any other non-blank text names the row with the same agent and exact id.
     """
-    digits = F.coalesce(F.col("conversation_id").rlike(r"^[0-9]+$"), F.lit(False))
+    digits = F.coalesce(F.col("conversation_id").rlike(r"^[0-9]+\z"), F.lit(False))
     req = requests.withColumn("_agent", agent_key(F.col("agent_id"))).withColumn(
         "_by_id", F.when(digits, F.col("conversation_id").try_cast("bigint"))
     ).withColumn("_by_key", F.when(~digits & ~is_blank(F.col("conversation_id")), F.col("conversation_id")))
@@ -71,13 +71,12 @@ def resolve_ids(edits: DataFrame, store: DataFrame) -> DataFrame:
 def _reject_reason() -> Column:
     op = F.col("op")
     name = F.col("name")
-    names_used = op.isin("rename", "update")
-    bad_name = names_used & (
+    bad_name = (
         ((op == "rename") & is_blank(name))
         | ((op == "update") & name.isNotNull() & is_blank(name))
         | F.coalesce(F.char_length(name) > MAX_NAME, F.lit(False))
     )
-    bad_meta = op.isin("update", "merge_metadata") & F.col("metadata").isNotNull() & ~jsonx.is_object(jsonx.parse(F.col("metadata")))
+    bad_meta = F.col("metadata").isNotNull() & ~jsonx.is_object(jsonx.parse(F.col("metadata")))
     any_update_field = F.col("name").isNotNull()
     for c in UPDATE_FIELDS[1:]:
         any_update_field = any_update_field | F.col(c).isNotNull()
@@ -120,6 +119,7 @@ def apply_edits(store: DataFrame, checked: DataFrame) -> DataFrame:
         _last(F.col("device"), upd).alias("e_device"),
         _last(F.col("language"), upd).alias("e_language"),
         _last(F.struct(F.col("metadata").alias("m"), _order().alias("o")), upd & F.col("metadata").isNotNull()).alias("e_replace"),
+        F.bool_or(op == "merge_metadata").alias("e_merges"),
         F.bool_or(op == "delete").alias("e_deleted"),
         F.min(F.when(op == "delete", F.col("ts"))).alias("e_deleted_at"),
     )
@@ -138,7 +138,9 @@ def apply_edits(store: DataFrame, checked: DataFrame) -> DataFrame:
     base_text = F.coalesce(F.col("e_replace.m"), F.col("metadata"))
     base = F.coalesce(F.from_json(F.when(jsonx.is_object(jsonx.parse(base_text)), base_text), "map<string,variant>"), F.create_map().cast("map<string,variant>"))
     merged = F.map_concat(F.map_filter(base, lambda k, _: ~F.array_contains(F.map_keys(F.col("e_merged")), k)), F.col("e_merged"))
-    metadata = F.when(F.col("e_merged").isNotNull(), F.to_json(merged)).otherwise(base_text)
+    metadata = F.when(F.col("e_merged").isNotNull(), F.to_json(merged)).otherwise(
+        F.coalesce(base_text, F.when(F.col("e_merges"), "{}"))
+    )
     edited = {
         "name": F.coalesce(F.col("e_name"), F.col("name")),
         "is_marked": F.coalesce(F.col("e_is_marked"), F.col("is_marked")),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.feedback import accepted_feedback, check_feedback
 from ..operators.ingest import check_events, index_events
 from ..operators.store import merge_store
-from ..session import checkpoint_root, table_path
+from ..session import saved, table_path
 
 
 class Inputs:
@@ -29,17 +29,12 @@ class Inputs:
 
     @cached_property
     def validated(self) -> DataFrame:
-        """The same events as ``events``, written once to the shared checkpoint folder.
-
-        Jobs read these events in several branches: the producer lookup and the
-        ordered per-key helpers join their own summaries, and most analytics read the
-        events for the conversation table, the metric and the scope.  Written once,
-        each branch reads the copy instead of repeating the dedupe, the producer
-        lookup and the JSON parsing; losing an executor then costs a re-read, not a
-        recomputation.
+        """The same events as ``events``, written once to the shared folder in columns.
+
+        Most jobs read events in several branches.  Deduplicating and parsing them again in
+        each takes more than twice as long; read back, each branch loads only its columns.
         """
-        checkpoint_root(self.spark)
-        return self.events.checkpoint(eager=True)
+        return saved(self.events, "events")
 
     @cached_property
     def indexed(self) -> DataFrame:
@@ -50,9 +45,9 @@ class Inputs:
     def store(self) -> DataFrame:
         """The conversation table after merging this batch (new ids left null; analytics do not need them).
 
-        Written once to the checkpoint folder: metrics read it for the scope several times.
+        Written once: metrics read it for the scope several times, each time a few columns.
         """
-        return merge_store(self.table("conv_store"), self.validated, assign_ids=False).checkpoint(eager=True)
+        return saved(merge_store(self.table("conv_store"), self.validated, assign_ids=False), "conversations")
 
     @cached_property
     def store_with_ids(self) -> DataFrame:

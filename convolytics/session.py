@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -64,6 +64,20 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and read it back, so that later steps do not repeat its work.
+
+    Unlike cached rows, the files outlive any executor, and a reader loads only the columns
+    it uses.  They are deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "saved", name)
+    df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of an input table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
