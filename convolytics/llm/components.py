@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import saved
+from ..session import saved
+
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import free_name, read_table, saved
+from ..session import saved
+from .tables import free_name, read_table
 
 #: Shares of the sources in code-point order, repeating; a missing source comes last.
 WEIGHTS = (5, 2, 1)

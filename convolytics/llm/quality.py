@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
-from .tables import read_table, saved
+from ..session import saved, ship_package
+from .tables import read_table
 from .words import blocks, ngrams, split_words
 
 SYMBOLS = b"#*$%&|<>"

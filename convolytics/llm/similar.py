@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import saved, ship_package
 from .components import components
-from .tables import read_table, saved
+from .tables import read_table
 from .words import Words, blocks, mix, ngrams, split_words
 
 #: Documents to compare reach every task as a list of ids up to this number (8 bytes each); more are joined by a shuffle.

@@ -1,30 +1,16 @@
-"""Reading the corpus tables, and intermediate tables in the session's shared folder."""
+"""Corpus tables and free column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import table_path, work_path
+from ..session import table_path
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared folder and read it back, so that later steps do not repeat its work.
-
-    Unlike cached rows, the files outlive any executor.  They are deleted when the
-    application ends.
-    """
-    spark = df.sparkSession
-    path = work_path(spark, "llm", name)
-    df.write.parquet(path)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until no column of the table has it (case ignored)."""
     taken = {c.lower() for c in df.columns}

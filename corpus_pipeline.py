@@ -13,8 +13,9 @@ from convolytics.llm.contamination import drop_contaminated
 from convolytics.llm.mixing import take_mix
 from convolytics.llm.personal import redact_personal
 from convolytics.llm.similar import drop_similar
-from convolytics.llm.tables import read_table, saved
+from convolytics.llm.tables import read_table
 from convolytics.llm.toxicity import drop_toxic
+from convolytics.session import saved
 
 STAGES = [
     ("toxicity", drop_toxic),
