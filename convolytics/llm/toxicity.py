@@ -87,6 +87,14 @@ def features(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarra
     return keys // settings.buckets, keys % settings.buckets, np.log1p(counts)
 
 
+def _in_parts(texts: Sequence[str], settings: Settings) -> list[np.ndarray]:
+    """The same as ``features``, a megabyte of text at a time to spare the driver's memory."""
+    column = pa.array(texts, pa.large_string())
+    parts = [(b.start, features(column[b], settings)) for b in blocks(column, 1 << 20)]
+    rows = [np.concatenate([np.zeros(0, int), *(p[0] + start for start, p in parts)])]
+    return rows + [np.concatenate([np.zeros(0, kind), *(p[i] for _, p in parts)]) for i, kind in ((1, int), (2, float))]
+
+
 def swapped(text: str, groups: Sequence[Sequence[str]]) -> str | None:
     """The text with every identity term replaced by the next one of its group, or None if it has none."""
     following = {term: group[(i + 1) % len(group)] for group in groups for i, term in enumerate(group)}
@@ -176,10 +184,10 @@ def fit(texts: Sequence[str], toxic: Sequence[int], settings: Settings = Setting
     size = settings.buckets
     if len(y) == 0 or y.min() == y.max():
         return Model(np.zeros(size, np.float32), 50.0 if len(y) and y[0] else -50.0, settings)
-    rows = _Rows(*features(pa.array(texts, pa.large_string()), settings), len(y))
+    rows = _Rows(*_in_parts(texts, settings), len(y))
     pairs = [(i, s) for i, t in enumerate(texts) if (s := swapped(t, settings.groups)) is not None]
-    here = features(pa.array([texts[i] for i, _ in pairs], pa.large_string()), settings)
-    there = features(pa.array([s for _, s in pairs], pa.large_string()), settings)
+    here = _in_parts([texts[i] for i, _ in pairs], settings)
+    there = _in_parts([s for _, s in pairs], settings)
     gaps = _Rows(
         np.concatenate([here[0], there[0]]), np.concatenate([here[1], there[1]]),
         np.concatenate([here[2], -there[2]]), len(pairs),
