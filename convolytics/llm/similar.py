@@ -9,11 +9,13 @@ from being computed in full, and none of them loses a link:
   within the first part of their rows, whose length follows from their sizes.  Columns
   that many documents share come last in that order, so common lines and passages
   hardly bring documents together.
-* Shared counts accumulate over that first block of columns.  A pair goes on to the
-  rest only while its sizes still allow enough shared n-grams.
+* Where two rows first meet, what is left of each bounds what they can share.  A pair
+  whose rest is too short for its sizes is discarded inside the product, before it
+  becomes a row.  In a family of texts that are almost alike enough, the words of their
+  own come first and use up that rest, so the family does not become all pairs.
 
-Groups of near copies never become all pairs: every column first ties its documents to
-one leader.  Only columns in which different components are left are multiplied in full.
+Groups of near copies never become all pairs either: every column first ties its documents
+to one leader.  Only columns in which different components are left are multiplied in full.
 """
 
 from __future__ import annotations
@@ -40,13 +42,15 @@ class Likeness:
     """Sets of ``words``-word n-grams are linked when 100 * shared >= ``percent`` * union.
 
     N-grams of at least ``many`` documents are put last in rows, at most ``common`` of them.
-    These two change only speed.
+    They are counted among ``held`` n-grams of a task at a time, where those of a single
+    document are left out.  These three change only speed.
     """
 
     words: int = 5
     percent: int = 80
     many: int = 20
     common: int = 1_000_000
+    held: int = 8_000_000
 
 
 def gram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,48 +76,44 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _counted(grams: np.ndarray) -> np.ndarray:
-    """Which n-grams are counted: half of them, enough to fill the first part of most rows."""
-    return grams < np.uint64(1 << 63)
-
-
-def _count_key(grams: np.ndarray) -> np.ndarray:
-    """32 bits of a counted hash; where two n-grams share them, both count as frequent, which is harmless."""
-    return (grams >> np.uint64(31)).astype(np.uint32).view(np.int32)
-
-
 def _common_grams(docs: DataFrame, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of n-grams that many documents share, and their places from the rarest on."""
+    """Sorted n-grams that many documents share, and their places from the rarest on."""
+
+    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(grams[n > 1].view(np.int64)), pa.array(n[n > 1].astype(np.int64))], ["gram", "n"])
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for b in blocks(batch.column(0)):
-                grams = gram_sets(split_words(batch.column(0)[b], lower=True), like.words)[1]
-                yield pa.record_batch([pa.array(_count_key(grams[_counted(grams)]))], ["key"])
+                held.append(gram_sets(split_words(batch.column(0)[b], lower=True), like.words)[1])
+                if sum(map(len, held)) >= like.held:
+                    yield repeated(held)
+                    held = []
+        if held:
+            yield repeated(held)
 
-    counts = docs.select("text").mapInArrow(keys, "key int").groupBy("key").count().where(F.col("count") >= like.many)
-    rows = counts.orderBy(F.desc("count"), "key").limit(like.common).toArrow()
-    key = rows.column("key").to_numpy()
-    order = np.argsort(key)
-    return key[order], len(key) - order
+    found = docs.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    rows = found.where(F.col("n") >= like.many).orderBy(F.desc("n"), "gram").limit(like.common).toArrow()
+    grams = rows.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], len(grams) - order
 
 
 def _rows(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], like: Likeness) -> DataFrame:
     """Per document: the size of its set, two fingerprints of the set and the first part of its row.
 
-    Columns are ordered by hash, except that frequent ones come after the other counted
-    ones, from the rarest on, and those that were not counted come last.
+    Columns are ordered by hash, except that frequent ones come last, from the rarest on.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def places(grams: np.ndarray) -> np.ndarray:
         keys, rank = shared.value
-        place = np.where(_counted(grams), 0, len(keys) + 1)
-        if len(keys):
-            key = _count_key(grams)
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            place = np.where((keys[at] == key) & (place == 0), rank[at], place)
-        return place
+        if not len(keys):
+            return np.zeros(len(grams), np.int64)
+        at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
+        return np.where(keys[at] == grams, rank[at], 0)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +153,10 @@ def _enough(shared: Column, sizes: Column, like: Likeness) -> Column:
     return shared * (100 + like.percent) >= sizes * like.percent
 
 
-def _sizes_fit(a: Column, b: Column, like: Likeness) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * like.percent
+def _can_meet(a: str, b: str, like: Likeness) -> Column:
+    """Whether rows ``a`` and ``b``, if their columns first meet here, have enough columns left to be linked."""
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+    return _enough(left, F.col(f"{a}.n") + F.col(f"{b}.n"), like)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
@@ -181,41 +183,33 @@ def link_similar(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     members = rows.select("doc_id", "n", "s1", "s2").join(classes, ["n", "s1", "s2"], "left")
 
     single = rows.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    columns = single.select("doc_id", "n", F.size("part").alias("m"), F.explode("part").alias("gram"))
-    by_gram = Window.partitionBy("gram").orderBy("doc_id")
+    columns = single.select("doc_id", "n", F.posexplode("part").alias("place", "gram"))
+    columns = columns.select("gram", F.struct("doc_id", "n", "place").alias("row"))
+    by_gram = Window.partitionBy("gram").orderBy("row.doc_id")
     met = (
-        columns.withColumn("lead", F.first(F.struct("doc_id", "n")).over(by_gram.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next", F.lead("doc_id").over(by_gram))
-        .where((F.col("lead.doc_id") != F.col("doc_id")) | F.col("next").isNotNull())
+        columns.withColumn("lead", F.first("row").over(by_gram.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("next", F.lead("row.doc_id").over(by_gram))
+        .where((F.col("lead.doc_id") != F.col("row.doc_id")) | F.col("next").isNotNull())
     )
     met = saved(met.drop("next"), "met")
 
-    parts = single.select(F.col("doc_id").alias("id"), "n", "part")
-    pairs = met.where((F.col("lead.doc_id") != F.col("doc_id")) & _sizes_fit(F.col("n"), F.col("lead.n"), like))
-    pairs = pairs.select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    pairs = pairs.join(parts.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("part").alias("pa")), "a")
-    pairs = pairs.join(parts.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("part").alias("pb")), "b")
-    rest = F.greatest(F.col("na") - F.size("pa"), F.col("nb") - F.size("pb"))
-    pairs = pairs.where(_enough(F.size(F.array_intersect("pa", "pb")) + rest, F.col("na") + F.col("nb"), like))
-    links = saved(_verified(saved(pairs.select("a", "b"), "pairs"), docs, like), "links")
+    pairs = met.where((F.col("lead.doc_id") != F.col("row.doc_id")) & _can_meet("lead", "row", like))
+    pairs = pairs.select(F.col("lead.doc_id").alias("a"), F.col("row.doc_id").alias("b")).distinct()
+    links = saved(_verified(saved(pairs, "pairs"), docs, like), "links")
     found = components(links)
 
     # Columns in which documents of different components are left: all but the largest meet the others.
-    left = met.join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
-    left = left.select("gram", "doc_id", "n", "m", F.coalesce("component", "doc_id").alias("component"))
+    left = met.select("gram", "row.*").join(found.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left")
+    left = left.withColumn("component", F.coalesce("component", "doc_id"))
     kinds = left.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
     mixed = kinds.groupBy("gram").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count(F.lit(1)).alias("kinds"))
     left = left.join(mixed.where("kinds > 1").drop("kinds"), "gram")
     x, y = left.where("component != main").alias("x"), left.alias("y")
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id"))
-    fits = _sizes_fit(F.col("x.n"), F.col("y.n"), like)
-    crossed = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & once & fits)
-    rest = F.greatest(F.col("x.n") - F.col("x.m"), F.col("y.n") - F.col("y.m"))
-    crossed = crossed.groupBy(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"),
-        (F.col("x.n") + F.col("y.n")).alias("sizes"), rest.alias("rest"),
-    ).agg(F.count(F.lit(1)).alias("shared"))
-    crossed = saved(crossed.where(_enough(F.col("shared") + F.col("rest"), F.col("sizes"), like)).select("a", "b"), "crossed")
+    apart = F.col("x.component") != F.col("y.component")
+    crossed = x.join(y, (F.col("x.gram") == F.col("y.gram")) & apart & once & _can_meet("x", "y", like))
+    crossed = crossed.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    crossed = saved(crossed.distinct(), "crossed")
     if not crossed.isEmpty():
         more = saved(_verified(crossed, docs, like), "more")
         if not more.isEmpty():
