@@ -87,14 +87,6 @@ def features(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarra
     return keys // settings.buckets, keys % settings.buckets, np.log1p(counts)
 
 
-def _in_parts(texts: Sequence[str], settings: Settings) -> list[np.ndarray]:
-    """The same as ``features``, a megabyte of text at a time to spare the driver's memory."""
-    column = pa.array(texts, pa.large_string())
-    parts = [(b.start, features(column[b], settings)) for b in blocks(column, 1 << 20)]
-    rows = [np.concatenate([np.zeros(0, int), *(p[0] + start for start, p in parts)])]
-    return rows + [np.concatenate([np.zeros(0, kind), *(p[i] for _, p in parts)]) for i, kind in ((1, int), (2, float))]
-
-
 def swapped(text: str, groups: Sequence[Sequence[str]]) -> str | None:
     """The text with every identity term replaced by the next one of its group, or None if it has none."""
     following = {term: group[(i + 1) % len(group)] for group in groups for i, term in enumerate(group)}
@@ -118,43 +110,58 @@ class _Rows:
     def back(self, e: np.ndarray, size: int) -> np.ndarray:
         return np.bincount(self.col, e[self.row] * self.value, size)
 
-    def take(self, keep: np.ndarray) -> _Rows:
-        """The rows of the mask ``keep``, numbered anew."""
-        number = np.cumsum(keep) - 1
-        at = keep[self.row]
-        return _Rows(number[self.row[at]], self.col[at], self.value[at], int(keep.sum()))
 
-
-def _evidence(x: _Rows, y: np.ndarray, size: int) -> np.ndarray:
-    """How surely each feature speaks for either label: its log odds less two standard errors, or 0."""
-    seen = np.bincount(x.col, minlength=size).astype(float)
-    hits = np.bincount(x.col, y[x.row], size)
-    odds = np.log((hits + 0.5) / (y.sum() + 1)) - np.log((seen - hits + 0.5) / (len(y) - y.sum() + 1))
+def _sparse(texts: Sequence[str], settings: Settings, sign: int = 1) -> list[_Rows]:
+    """Features of all texts in parts of a megabyte of text and short numbers, to spare the driver's memory."""
+    column = pa.array(texts, pa.large_string())
+    parts = []
+    for b in blocks(column, 1 << 20):
+        row, col, value = features(column[b], settings)
+        parts.append(_Rows((row + b.start).astype(np.int32), col.astype(np.int32), (sign * value).astype(np.float32), len(texts)))
+    return parts
+
+
+def _evidence(x: list[_Rows], y: np.ndarray, keep: np.ndarray, size: int) -> np.ndarray:
+    """How surely each feature of the rows ``keep`` speaks for a label: its log odds less two standard errors, or 0."""
+    seen, hits = np.zeros(size), np.zeros(size)
+    for part in x:
+        seen += np.bincount(part.col, keep[part.row], size)
+        hits += np.bincount(part.col, (keep * y)[part.row], size)
+    ones, rows = y[keep].sum(), keep.sum()
+    odds = np.log((hits + 0.5) / (ones + 1)) - np.log((seen - hits + 0.5) / (rows - ones + 1))
     error = np.sqrt(1 / (hits + 0.5) + 1 / (seen - hits + 0.5))
     return np.sign(odds) * np.maximum(0, np.abs(odds) - 2 * error)
 
 
-def _descend(x: _Rows, y: np.ndarray, gaps: _Rows, size: int, settings: Settings) -> tuple[np.ndarray, float]:
-    """Weights and offset that minimise balanced log loss, the ridge term and the counterfactual gaps."""
-    evidence = _evidence(x, y, size)
+def _descend(
+    x: list[_Rows], y: np.ndarray, keep: np.ndarray, gaps: list[_Rows], size: int, settings: Settings
+) -> tuple[np.ndarray, float]:
+    """Weights and offset that minimise, over the rows ``keep``, balanced log loss, the ridge term and the counterfactual gaps."""
+    evidence = _evidence(x, y, keep, size)
     used = np.flatnonzero(evidence)
     place = np.full(size, -1)
     place[used] = np.arange(len(used))
 
-    def narrow(m: _Rows) -> _Rows:
-        at = place[m.col] >= 0
-        return _Rows(m.row[at], place[m.col[at]], m.value[at] * np.abs(evidence[m.col[at]]), m.count)
-
-    x, gaps = narrow(x), narrow(gaps)
-    balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+    def narrow(parts: list[_Rows]) -> _Rows:
+        at = [place[m.col] >= 0 for m in parts]
+        return _Rows(
+            np.concatenate([np.zeros(0, int), *(m.row[a] for m, a in zip(parts, at))]),
+            np.concatenate([np.zeros(0, int), *(place[m.col[a]] for m, a in zip(parts, at))]),
+            np.concatenate([np.zeros(0), *(m.value[a] * np.abs(evidence[m.col[a]]) for m, a in zip(parts, at))]),
+            parts[0].count if parts else 0,
+        )
+
+    near, apart = narrow(x), narrow(gaps)
+    ones, rows = y[keep].sum(), keep.sum()
+    balance = keep * np.where(y == 1, 0.5 / ones, 0.5 / (rows - ones))
     theta = np.zeros(len(used) + 1)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, settings.steps + 1):
         w = theta[:-1]
-        error = balance * (1 / (1 + np.exp(-np.clip(x.dot(w) + theta[-1], -50, 50))) - y)
-        grad = np.append(x.back(error, len(used)) + settings.ridge * w, error.sum())
-        if gaps.count:
-            grad[:-1] += settings.fairness * gaps.back(gaps.dot(w) / gaps.count, len(used))
+        error = balance * (1 / (1 + np.exp(-np.clip(near.dot(w) + theta[-1], -50, 50))) - y)
+        grad = np.append(near.back(error, len(used)) + settings.ridge * w, error.sum())
+        if apart.count:
+            grad[:-1] += settings.fairness * apart.back(apart.dot(w) / apart.count, len(used))
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad**2
         theta -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
     weights = np.zeros(size)
@@ -184,14 +191,9 @@ def fit(texts: Sequence[str], toxic: Sequence[int], settings: Settings = Setting
     size = settings.buckets
     if len(y) == 0 or y.min() == y.max():
         return Model(np.zeros(size, np.float32), 50.0 if len(y) and y[0] else -50.0, settings)
-    rows = _Rows(*_in_parts(texts, settings), len(y))
-    pairs = [(i, s) for i, t in enumerate(texts) if (s := swapped(t, settings.groups)) is not None]
-    here = _in_parts([texts[i] for i, _ in pairs], settings)
-    there = _in_parts([s for _, s in pairs], settings)
-    gaps = _Rows(
-        np.concatenate([here[0], there[0]]), np.concatenate([here[1], there[1]]),
-        np.concatenate([here[2], -there[2]]), len(pairs),
-    )
+    rows = _sparse(texts, settings)
+    pairs = [(t, other) for t in texts if (other := swapped(t, settings.groups)) is not None]
+    gaps = _sparse([t for t, _ in pairs], settings) + _sparse([other for _, other in pairs], settings, -1)
     fold = np.zeros(len(y), int)
     for label in (0, 1):
         at = np.flatnonzero(y == label)
@@ -200,10 +202,10 @@ def fit(texts: Sequence[str], toxic: Sequence[int], settings: Settings = Setting
     for k in range(settings.folds):
         keep = fold != k
         if 0 < y[keep].sum() < keep.sum():
-            w, b = _descend(rows.take(keep), y[keep], gaps, size, settings)
-            unseen[~keep] = rows.take(~keep).dot(w) + b
+            w, b = _descend(rows, y, keep, gaps, size, settings)
+            unseen[~keep] = (sum(part.dot(w) for part in rows) + b)[~keep]
     cut, spread = _boundary(unseen, y)
-    w, b = _descend(rows, y, gaps, size, settings)
+    w, b = _descend(rows, y, np.ones(len(y), bool), gaps, size, settings)
     scale = 4 / spread
     at_cut = np.log(settings.threshold / (1 - settings.threshold))
     return Model((w * scale).astype(np.float32), (b - cut) * scale + at_cut, settings)
