@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import saved, ship_package
 from .tables import free_name, read_table
 from .words import blocks, mix, ngrams, split_words
 
@@ -183,7 +183,8 @@ def cut_passages(docs: DataFrame, words: int = 13) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "n", "source", "source_start"))).alias("passages")
     )
     passages, id_ = free_name(docs, "passages"), free_name(docs, "passage_doc")
-    found = found.select(F.col("doc_id").alias(id_), F.col("passages").alias(passages))
+    # Written first, so that the edges leave the disks before whole texts are shuffled.
+    found = saved(found.select(F.col("doc_id").alias(id_), F.col("passages").alias(passages)), "passages")
 
     def cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
         kept, count, removed = [], [], []

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import saved, ship_package
+from ..session import brief_shuffles, saved, ship_package
 from .components import components
 from .tables import read_table
 from .words import Words, blocks, mix, ngrams, split_words
@@ -95,7 +95,8 @@ def _common_grams(docs: DataFrame, like: Likeness) -> tuple[np.ndarray, np.ndarr
             yield repeated(held)
 
     found = docs.select("text").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    rows = found.where(F.col("n") >= like.many).orderBy(F.desc("n"), "gram").limit(like.common).toArrow()
+    with brief_shuffles(docs.sparkSession):
+        rows = found.where(F.col("n") >= like.many).orderBy(F.desc("n"), "gram").limit(like.common).toArrow()
     grams = rows.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return grams[order], len(grams) - order
