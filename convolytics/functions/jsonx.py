@@ -77,3 +77,17 @@ def nonempty_object(c: Column) -> Column:
     """True when ``c`` is JSON text of an object with at least one key."""
     v = parse(c)
     return is_object(v) & (F.schema_of_variant(v) != "OBJECT<>")
+
+
+def scalar_at(text: Column, key: str) -> Column:
+    """Text of the string, number or boolean at ``key`` of a JSON object; dots in the key descend.
+
+    Null when ``text`` is no JSON object, lacks the key, or holds null, an object or an array there.
+    """
+    path = "$" + "".join(f"['{part}']" for part in key.split("."))
+    v = parse(text)
+    found = F.try_variant_get(v, path, "variant")
+    t = F.schema_of_variant(found)
+    plain = is_object(v) & (t != "VOID") & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
+    written = F.coalesce(F.get_json_object(text, path), F.to_json(found))
+    return F.when(plain, F.when(t == "STRING", F.variant_get(found, "$", "string")).otherwise(written))

@@ -1,5 +1,7 @@
 """Time helpers that give UTC results whatever the session time zone is."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,13 @@ def parse_iso_utc(text: Column) -> Column:
 def parse_utc_literal(text: str) -> Column:
     """A timestamp literal from zone-less text such as ``2026-03-09T00:00:00``, read as UTC."""
     return parse_iso_utc(F.lit(text))
+
+
+def utc_midnight(day: date) -> Column:
+    """The start of a calendar date in UTC, as a timestamp literal."""
+    return F.timestamp_micros(F.lit((day - date(1970, 1, 1)).days * MICROS_PER_DAY))
+
+
+def week_start(ts: Column) -> Column:
+    """Monday of the UTC week that holds ``ts``."""
+    return F.date_sub(utc_date(ts), iso_weekday(ts) - F.lit(1))

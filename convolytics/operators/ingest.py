@@ -147,9 +147,12 @@ def check_events(event_log: DataFrame) -> DataFrame:
     return events.withColumn("reject_reason", reject_reason())
 
 
-def index_events(checked: DataFrame) -> DataFrame:
+def index_events(checked: DataFrame, environment: str | None = None) -> DataFrame:
     """Add ``position`` (zero-based, per key, accepted events only) and ``environment``
-    (of the key's first accepted conversation event, else ``development``)."""
+    (of the key's first accepted conversation event, else ``development``).
+
+    A given ``environment`` wins over what any conversation names.
+    """
     accepted_ev = checked.filter(F.col("reject_reason").isNull())
     rejected = checked.filter(F.col("reject_reason").isNotNull())
     first_conversation = (
@@ -159,9 +162,12 @@ def index_events(checked: DataFrame) -> DataFrame:
         .select(*KEY, F.col("_first")["e"].alias("_env"))
     )
     accepted_ev = row_index(accepted_ev, KEY, ORDER, "position")
-    accepted_ev = accepted_ev.join(first_conversation, KEY, "left").withColumn(
-        "environment", F.coalesce(F.col("_env"), F.lit(DEFAULT_ENVIRONMENT))
-    ).drop("_env")
+    if environment is not None:
+        accepted_ev = accepted_ev.withColumn("environment", F.lit(environment))
+    else:
+        accepted_ev = accepted_ev.join(first_conversation, KEY, "left").withColumn(
+            "environment", F.coalesce(F.col("_env"), F.lit(DEFAULT_ENVIRONMENT))
+        ).drop("_env")
     rejected = rejected.withColumn("position", F.lit(None).cast("long")).withColumn(
         "environment", F.lit(None).cast("string")
     )
@@ -258,6 +264,26 @@ def conversation_events(validated: DataFrame) -> DataFrame:
     )
 
 
+def conversations(validated: DataFrame) -> DataFrame:
+    """One row per conversation of indexed events: time span, size, and the attributes of its first conversation event."""
+    attrs = F.struct(*CONVERSATION_ATTRS, "metadata")
+    first = F.when(F.col("type") == "conversation", F.struct(*ORDER))
+    return accepted(validated).groupBy(*KEY, "environment").agg(
+        F.min("ts").alias("ts"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("events"), F.min_by(attrs, first).alias("_a")
+    ).select(*KEY, "environment", "ts", "ended_at", "events", "_a.*")
+
+
+def rehearsal_report(validated: DataFrame) -> DataFrame:
+    """Per agent and reject reason: events, conversations, and those that their own setting puts in production."""
+    named = F.min_by(F.struct(F.col("conv_environment").alias("e")), F.when(F.col("type") == "conversation", F.struct(*ORDER)))
+    per_key = validated.groupBy(*KEY, "reject_reason").agg(F.count(F.lit(1)).alias("n"), named.alias("named"))
+    production = F.col("reject_reason").isNull() & (F.col("named.e") == "production")
+    return per_key.groupBy("agent_id", "reject_reason").agg(
+        F.sum("n").alias("events"), F.count("conversation_id").alias("conversations"),
+        F.count_if(F.coalesce(production, F.lit(False))).alias("relabelled"),
+    )
+
+
 def attachment_events(validated: DataFrame) -> DataFrame:
     """Accepted standalone attachment events; the sender defaults to ``end_user``."""
     ev = accepted(validated).filter(F.col("type") == "attachments")
@@ -325,7 +351,7 @@ def write_entity_tables(
     """
     validated.write.mode(mode).parquet(f"{out_dir}/validated")
     validated = validated.sparkSession.read.parquet(f"{out_dir}/validated")
-    tables = entity_tables(validated)
+    tables = entity_tables(validated) | {"conversations": conversations(validated)}
     if files is not None:
         tables["attachments"] = attachments(validated, files)
     for name, df in tables.items():

@@ -9,11 +9,13 @@ Ratios are percentages and are null on an empty denominator.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import jsonx
-from ..functions.times import iso_weekday, seconds_between, utc_date, utc_hour
+from ..functions.times import iso_weekday, seconds_between, utc_date, utc_hour, utc_midnight, week_start
 from .ingest import KEY, TOKEN_ACTION, accepted, actions, buttons, messages
 from .ordered import previous_row
 from .store import in_scope
@@ -29,6 +31,25 @@ def pct(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
 
 
+def in_dates(df: DataFrame, start: date | None = None, end: date | None = None, column: str = "ts") -> DataFrame:
+    """Rows whose time lies within the UTC dates from ``start`` to ``end``, both inclusive.
+
+    Limits any metric to a date range: pass it events cut by ``ts``, or conversations cut by
+    ``started_at``.  The limits are plain comparisons, so they reach the scan of stored tables.
+    """
+    if start is not None:
+        df = df.filter(F.col(column) >= utc_midnight(start))
+    if end is not None:
+        df = df.filter(F.col(column) < utc_midnight(end + timedelta(days=1)))
+    return df
+
+
+def display_name(names: dict[str, str] | None) -> Column:
+    """The name shown for ``action_name``, null when there is none."""
+    pairs = [F.lit(text) for pair in (names or {}).items() for text in pair]
+    return F.create_map(*pairs)[F.col("action_name")] if pairs else F.lit(None).cast("string")
+
+
 def scope_keys(store: DataFrame) -> DataFrame:
     return in_scope(store).select(*KEY)
 
@@ -126,7 +147,8 @@ def tool_error_rate(validated: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
-def action_catalog(validated: DataFrame, store: DataFrame) -> DataFrame:
+def action_catalog(validated: DataFrame, store: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Distinct action names with first use, calls and conversations; ``names`` gives display names."""
     per_key = tool_calls(validated, store).groupBy("action_name", *KEY).agg(
         F.min("ts").alias("first_seen"), F.count(F.lit(1)).alias("calls")
     )
@@ -134,8 +156,7 @@ def action_catalog(validated: DataFrame, store: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.sum("calls").cast("long").alias("calls"),
         F.count(F.lit(1)).alias("conversations"),
-        F.lit(None).cast("string").alias("display_name"),
-    )
+    ).withColumn("display_name", display_name(names))
 
 
 def _share_by(store: DataFrame, attr: str) -> DataFrame:
@@ -200,11 +221,20 @@ def feedback_summary(feedback_ok: DataFrame, store: DataFrame, spark) -> DataFra
 
 
 def interaction_rate(store: DataFrame) -> DataFrame:
-    s = store.filter((F.col("environment") == "production") & ~F.col("is_deleted"))
     page = jsonx.text_field(F.when(jsonx.is_object(jsonx.parse(F.col("metadata"))), jsonx.parse(F.col("metadata"))), "page")
+    return _interactions(store, page.alias("page"))
+
+
+def interaction_rate_by_segment(store: DataFrame, key: str) -> DataFrame:
+    """Initialised conversations that turned into interactions, by the value at a metadata key."""
+    return _interactions(store, jsonx.scalar_at(F.col("metadata"), key).alias("segment"))
+
+
+def _interactions(store: DataFrame, group: Column) -> DataFrame:
+    s = store.filter((F.col("environment") == "production") & ~F.col("is_deleted"))
     init = F.col("was_initialized")
     return (
-        s.groupBy(page.alias("page"))
+        s.groupBy(group)
         .agg(F.count_if(init).alias("initialised"), F.count_if(init & F.col("is_used")).alias("interactions"))
         .withColumn("abandoned", F.col("initialised") - F.col("interactions"))
         .withColumn("rate_pct", pct(F.col("interactions"), F.col("initialised")))
@@ -349,3 +379,75 @@ def resolution_rate(validated: DataFrame, store: DataFrame, feedback_ok: DataFra
         F.count(F.lit(1)).alias("conversations"), F.count_if(F.col("e")).alias("escalated"),
         F.count_if(F.col("n")).alias("negative_feedback"), F.count_if(~F.col("e") & ~F.col("n")).alias("resolved"),
     ).withColumn("resolution_pct", pct(F.col("resolved"), F.col("conversations")))
+
+
+def customer_retention(validated: DataFrame, store: DataFrame) -> DataFrame:
+    """Customers active in each week after their first, by first week.
+
+    A customer is active in a week when a conversation of theirs starts or they write a message.
+    """
+    owned = in_scope(store).filter(F.col("customer_id").isNotNull()).select(*KEY, "customer_id", "started_at")
+    asked = accepted(validated).filter(F.col("type").isin("question", "full")).select(*KEY, week_start(F.col("ts")).alias("week"))
+    weeks = (
+        owned.select("customer_id", week_start(F.col("started_at")).alias("week"))
+        .union(asked.distinct().join(owned, KEY).select("customer_id", "week"))
+        .filter(F.col("week").isNotNull()).distinct()
+        # A customer has one row per week here, so the window is bounded by the time span.
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+    )
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = weeks.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("retained_pct", pct(F.col("customers"), size))
+
+
+def period_comparison(validated: DataFrame, store: DataFrame, start: date, end: date, key: str, out: str) -> DataFrame:
+    """Headline metrics from ``start`` to ``end`` (UTC dates, inclusive) and for as many days before.
+
+    One row per agent, value at metadata ``key`` (column ``out``) and period with a message.
+    A response counts where the agent's message lies, even if the question is older.
+    """
+    before = start - (end - start) - timedelta(days=1)
+    period = F.when(F.col("ts") >= utc_midnight(start), "current").otherwise("previous").alias("period")
+    escalation = (F.col("type") == "action") & F.col("action_name").isin(*ESCALATION_ACTIONS)
+    per_key = (
+        in_dates(accepted(validated), before, end).groupBy(*KEY, period)
+        .agg(F.sum(message_weight()).alias("n"), F.bool_or(F.coalesce(escalation, F.lit(False))).alias("escalated"))
+        .filter(F.col("n") > 0)
+    )
+    pairs = in_dates(response_pairs(messages(in_dates(validated, end=end))), before).groupBy(*KEY, period).agg(
+        F.sum("gap_seconds").alias("gaps"), F.count(F.lit(1)).alias("pairs")
+    )
+    scope = in_scope(store).select(*KEY, "customer_id", jsonx.scalar_at(F.col("metadata"), key).alias(out))
+    return scope.join(per_key, KEY).join(pairs, [*KEY, "period"], "left").groupBy("agent_id", out, "period").agg(
+        F.sum("n").cast("long").alias("messages"),
+        F.count(F.lit(1)).alias("conversations"),
+        F.count_distinct("customer_id").alias("users"),
+        F.try_divide(F.sum("gaps"), F.sum("pairs")).alias("mean_response_seconds"),
+        F.count_if("escalated").alias("escalated"),
+    )
+
+
+def tools_before_escalation(validated: DataFrame, store: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """The tool call that came last before a conversation was first handed to a human.
+
+    Conversations without an earlier call form the row with a null ``action_name``.
+    """
+    order = ["ts", "seq", "event_id"]
+    failed = F.coalesce(F.char_length("error_message") > 0, F.lit(False)).alias("failed")
+    calls = actions(validated).filter(F.col("action_name") != TOKEN_ACTION).select(*KEY, *order, "action_name", failed)
+    before = F.struct(F.col("prev_action_name").alias("action_name"), F.col("prev_failed").alias("failed"))
+    # The call before the first escalation cannot be an escalation itself.
+    last = (
+        previous_row(calls, KEY, order, ["action_name", "failed"])
+        .filter(F.col("action_name").isin(*ESCALATION_ACTIONS))
+        .groupBy(*KEY).agg(F.min_by(before, F.struct(*order)).alias("last"))
+        .join(scope_keys(store), KEY, "left_semi")
+    )
+    total = escalated_keys(validated).join(scope_keys(store), KEY, "left_semi").count()
+    return last.groupBy(F.col("last.action_name").alias("action_name")).agg(
+        F.count(F.lit(1)).alias("escalated"), F.count_if(F.coalesce("last.failed", F.lit(False))).alias("failed")
+    ).select(
+        "action_name", F.coalesce(display_name(names), "action_name").alias("display_name"), "escalated", "failed",
+        pct(F.col("escalated"), F.lit(total)).alias("share_pct"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import metrics as m
@@ -142,3 +144,27 @@ def resolution_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per agent: share of production conversations resolved without escalation or negative feedback."""
     i = Inputs(spark, base_dir)
     return m.resolution_rate(i.validated, i.store, i.feedback_ok)
+
+
+def interaction_rate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Initialised conversations that turned into interactions, by campaign."""
+    return m.interaction_rate_by_segment(Inputs(spark, base_dir).store, "campaign")
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of customers who come back in the weeks after their first contact."""
+    i = Inputs(spark, base_dir)
+    return m.customer_retention(i.validated, i.store)
+
+
+def period_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each agent's week from 16 March 2026 beside the week before, by customer plan."""
+    i = Inputs(spark, base_dir)
+    return m.period_comparison(i.validated, i.store, date(2026, 3, 16), date(2026, 3, 22), "plan", "plan")
+
+
+def tools_before_escalation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last tool call before conversations were handed to a human."""
+    i = Inputs(spark, base_dir)
+    names = {"search_kb": "Knowledge search", "lookup_order": "Order lookup", "create_refund": "Refund"}
+    return m.tools_before_escalation(i.validated, i.store, names)
