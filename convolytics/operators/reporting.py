@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import jsonx
-from .attachments import categorize_attachments
+from ..functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
+from .attachments import file_size
 from .ingest import KEY, TOKEN_ACTION, accepted, agent_key, messages
 from .metrics import ESCALATION_ACTIONS, message_weight, pct, response_pairs
 from .tokens import normalize_usage
@@ -45,11 +46,10 @@ def conversation_facts(
     tokens = normalize_usage(token_usage).groupBy(agent_key(F.col("agent_id")).alias("agent_id"), "conversation_id").agg(
         F.sum("total_tokens").cast("long").alias("f_tokens")
     )
-    accepted_files = files.join(ev.select("event_id", *[F.col(k).alias("_" + k) for k in KEY]), "event_id")
-    sized = categorize_attachments(files).select("file_id", "size_bytes")
-    file_totals = accepted_files.join(sized, "file_id", "left").groupBy(
-        F.col("_agent_id").alias("agent_id"), F.col("_conversation_id").alias("conversation_id")
-    ).agg(F.count(F.lit(1)).alias("f_files"), F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("f_file_bytes"))
+    sized = files.select("event_id", file_size().alias("size"))
+    file_totals = sized.join(ev.select("event_id", *KEY), "event_id").groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("f_files"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("f_file_bytes")
+    )
     facts = store
     for part in (events, pairs, fb, tokens, file_totals):
         facts = facts.join(part, KEY, "left")
@@ -65,6 +65,14 @@ def dimension(name: str) -> Column:
     return F.col(name).alias(name)
 
 
+def utc_period(ts: Column, grain: str) -> Column:
+    """Start of the UTC hour, day, week, month, quarter or year that holds ``ts``."""
+    if grain == "hour":
+        return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
+    day = utc_date(ts) if grain == "day" else F.trunc(utc_date(ts), grain)
+    return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
+
+
 def _metric(name: str) -> Column:
     exprs = {
         "conversations": F.count(F.lit(1)),
@@ -99,7 +107,7 @@ def custom_report(
         raise ValueError(f"unknown metrics {unknown}; choose from {METRICS}")
     if grain is not None and grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    groups = ([F.date_trunc(grain, F.col("started_at")).alias("period")] if grain else []) + [dimension(b) for b in by or []]
+    groups = ([utc_period(F.col("started_at"), grain).alias("period")] if grain else []) + [dimension(b) for b in by or []]
     aggs = [_metric(m) for m in metrics]
     if subtotals:
         return facts.rollup(*groups).agg(*aggs, F.grouping_id().alias("level"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from convolytics.operators import metrics as m
 from convolytics.operators.export import exported_events
 from convolytics.operators.ingest import check_events, index_events, rehearsal_report
+from convolytics.operators.reporting import utc_period
 from convolytics.operators.store import merge_store
 from tests.events import conv, event, event_log
 from tests.test_tables import row, stored
@@ -89,3 +90,15 @@ def test_dates_limit_any_metric(spark):
     some = m.in_dates(checked, dt.date(2026, 3, 10), dt.date(2026, 3, 10))
     assert m.total_messages(some, store).first().messages == 1
     assert m.in_dates(store, dt.date(2026, 3, 9), column="started_at").agg(F.count("*")).first()[0] == 1
+
+
+def test_report_periods_are_utc_in_any_session_zone(spark):
+    late = spark.createDataFrame([(dt.datetime(2026, 3, 31, 23, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        starts = late.select(*[F.unix_seconds(utc_period(F.col("ts"), g)) for g in ("hour", "day", "week", "month", "year")]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    expected = [(3, 31, 23), (3, 31), (3, 30), (3, 1), (1, 1)]
+    assert list(starts) == [int(dt.datetime(2026, *e, tzinfo=dt.timezone.utc).timestamp()) for e in expected]
