@@ -112,6 +112,7 @@ def _meet(batches: Iterator[pa.RecordBatch], size: int = 1 << 24) -> Iterator[pa
     names = [f.split()[0] for f in _PATH_SCHEMA.split(", ")]
     held: list[pa.RecordBatch] = []
     held_bytes = 0
+    newest, batch_at, row_at = None, 0, 0  # the last key held, and the batch and row where it begins
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         column = rows.column("edges").combine_chunks()
@@ -135,11 +136,13 @@ def _meet(batches: Iterator[pa.RecordBatch], size: int = 1 << 24) -> Iterator[pa
         held.append(batch)
         held_bytes += batch.nbytes
         key = batch.column("key").to_numpy()
-        last = int(np.searchsorted(key, key[-1]))
-        if held_bytes > size and (last or held[0].column("key")[0].as_py() != key[-1]):
-            yield settle(pa.Table.from_batches([*held[:-1], batch.slice(0, last)]))
-            held = [batch.slice(last)]
-            held_bytes = held[0].nbytes
+        if key[-1] != newest:
+            newest, batch_at, row_at = key[-1], len(held) - 1, int(np.searchsorted(key, key[-1]))
+        if held_bytes > size and (batch_at or row_at):
+            yield settle(pa.Table.from_batches([*held[:batch_at], held[batch_at].slice(0, row_at)]))
+            held = [held[batch_at].slice(row_at), *held[batch_at + 1 :]]
+            held_bytes = sum(b.nbytes for b in held)
+            batch_at = row_at = 0
     if held:
         yield settle(pa.Table.from_batches(held))
 

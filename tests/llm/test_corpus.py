@@ -91,6 +91,23 @@ def test_repeated_passages_match_windows(docs, nothing):
     assert repeats.cut_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("rows", [1, 2, 3, 7])
+def test_equal_edges_meet_in_batches_of_any_size(rows):
+    keys = [1, 2, 2, 2, 2, 2, 3, 4, 4, 4, 4, 5]
+    # Edge 100 + key is in the first and the last row of each key, all others are in one row only.
+    ends = [i for i, k in enumerate(keys) if keys.index(k) == i or i + 1 == len(keys) or keys[i + 1] != k]
+    edges = [np.uint64(100 + k if i in ends else 1000 + i).tobytes() for i, k in enumerate(keys)]
+    none = [None] * len(keys)
+    table = pa.table(
+        [pa.array(keys, pa.int32()), pa.array(range(len(keys)), pa.int64()), pa.array([0] * len(keys), pa.int32()), pa.array(edges, pa.binary()),
+         pa.array(none, pa.int32()), pa.array(none, pa.int64()), pa.array(none, pa.int32())],
+        ["key", "doc_id", "start", "edges", "n", "source", "source_start"],
+    )
+    for size in (0, 60, 150, 1 << 24):
+        found = [(r["doc_id"], r["source"]) for b in repeats._meet(iter(table.to_batches(rows)), size) for r in b.to_pylist()]
+        assert found == [(5, 1), (10, 7)]
+
+
 def test_contamination_and_removal_of_spans(spark):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota kappa lambda."
     benchmark = spark.createDataFrame([(1, item), (2, "Short one"), (3, None), (4, "...")], "item_id long, text string")
