@@ -10,7 +10,10 @@ only their ends are passed on.
 Edges meet by their minimiser (the smallest hash among their shorter word runs), which
 neighbouring edges mostly share; so stretches of edges travel as one row and are already
 compacted where they meet.  Edges repeated within the texts of one task are settled there
-and sent once, which keeps a passage that every document has from filling one task.
+and sent once, which keeps a passage that every document has from filling one task.  A
+short phrase that many documents have in differing surroundings is the minimiser of ever
+new edges; such crowded minimisers are counted beforehand, and their edges travel and meet
+one by one instead.
 """
 
 from __future__ import annotations
@@ -24,9 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import saved, ship_package
+from ..session import brief_shuffles, saved, ship_package
 from .tables import free_name, read_table
-from .words import blocks, mix, ngrams, split_words
+from .words import Words, blocks, mix, ngrams, split_words
 
 _EDGE_SCHEMA = "key int, doc_id long, start int, edges binary, n int, source long, source_start int"
 _PATH_SCHEMA = "doc_id long, start int, n int, source long, source_start int"
@@ -73,7 +76,54 @@ def _paths(doc: np.ndarray, start: np.ndarray, source: np.ndarray, source_start:
     return [pa.array(c) for c in columns]
 
 
-def _edge_rows(texts: pa.Array, ids: np.ndarray, words: int, part: int) -> Iterator[pa.RecordBatch]:
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) >> np.uint64(33)).astype(np.int32)
+
+
+def _minimisers(table: Words, at: np.ndarray, words: int, part: int) -> np.ndarray:
+    """Key of the smallest hash among the runs of ``part`` words in each edge that starts at ``at``."""
+    short = np.zeros(len(table.hash) - part + 1, np.uint64)
+    for k in range(part):
+        short = short * np.uint64(0xD1342543DE82EF95) + table.hash[k : k + len(short)]
+    short = mix(short)
+    least = short[at]
+    for k in range(1, words - part + 1):
+        np.minimum(least, short[at + k], out=least)
+    return _key(least)
+
+
+def _crowded(docs: DataFrame, words: int, part: int, crowd: int, held: int = 2_000_000) -> np.ndarray:
+    """Sorted keys of the minimisers of more than ``crowd`` edges.
+
+    Edges are counted among ``held`` of a task at a time, where keys of up to a 65,536th of
+    ``crowd`` are left out.
+    """
+
+    def frequent(keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, n = np.unique(np.concatenate(keys), return_counts=True)
+        many = n > crowd >> 16
+        return pa.record_batch([pa.array(key[many]), pa.array(n[many].astype(np.int64))], ["key", "n"])
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys: list[np.ndarray] = []
+        for batch in batches:
+            for b in blocks(batch.column(0), 1 << 20):
+                table = split_words(batch.column(0)[b])
+                at = ngrams(table, words)[0]
+                if len(at):
+                    keys.append(_minimisers(table, at, words, part))
+                if sum(map(len, keys)) >= held:
+                    yield frequent(keys)
+                    keys = []
+        if keys:
+            yield frequent(keys)
+
+    found = docs.select("text").mapInArrow(counts, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    with brief_shuffles(docs.sparkSession):
+        return np.sort(found.where(F.col("n") > crowd).select("key").toArrow().column("key").to_numpy())
+
+
+def _edge_rows(texts: pa.Array, ids: np.ndarray, words: int, part: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     table = split_words(texts)
     at, edge = ngrams(table, words)
     if not len(at):
@@ -85,18 +135,13 @@ def _edge_rows(texts: pa.Array, ids: np.ndarray, words: int, part: int) -> Itera
     names = [f.split()[0] for f in _EDGE_SCHEMA.split(", ")]
     if settled.any():
         columns = _paths(edges.doc[settled], edges.start[settled], source[settled], source_start[settled])
-        key = (mix(columns[0].to_numpy().view(np.uint64)) >> np.uint64(33)).astype(np.int32)
+        key = _key(columns[0].to_numpy().view(np.uint64))
         empty = pa.nulls(len(key), pa.binary())
         yield pa.record_batch([pa.array(key), columns[0], columns[1], empty, *columns[2:]], names)
     open_ = np.flatnonzero(~settled)
-    short = np.zeros(len(table.hash) - part + 1, np.uint64)
-    for k in range(part):
-        short = short * np.uint64(0xD1342543DE82EF95) + table.hash[k : k + len(short)]
-    short = mix(short)
-    key = short[at[open_]]
-    for k in range(1, words - part + 1):
-        np.minimum(key, short[at[open_] + k], out=key)
-    key = (mix(key) >> np.uint64(33)).astype(np.int32)
+    key = _minimisers(table, at[open_], words, part)
+    alone = np.isin(key, crowded)
+    key[alone] = _key(edge[open_[alone]])
     first, n = _stretches(key, at[open_] - np.arange(len(open_)), doc[open_])
     ends = pa.py_buffer(np.append(first, len(open_)).astype(np.int32) * 8)
     packed = pa.Array.from_buffers(pa.binary(), len(first), [None, ends, pa.py_buffer(edge[open_])])
@@ -147,21 +192,23 @@ def _meet(batches: Iterator[pa.RecordBatch], size: int = 1 << 24) -> Iterator[pa
         yield settle(pa.Table.from_batches(held))
 
 
-def repeated_passages(docs: DataFrame, words: int = 13, part: int = 5) -> DataFrame:
+def repeated_passages(docs: DataFrame, words: int = 13, part: int = 5, crowd: int = 1_000_000) -> DataFrame:
     """Passages that an earlier document has: ``doc_id``, first edge ``start``, number of edges ``n``, and their source.
 
     A passage covers the words from ``start`` to ``start + n + words - 2``.  Rows with the
-    same ``doc_id`` count as one document.
+    same ``doc_id`` count as one document.  Edges of a minimiser that more than ``crowd``
+    edges have are dealt out one by one; this changes no result.
     """
     ship_package(docs.sparkSession)
+    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded(rows, words, part, crowd))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for b in blocks(batch.column(1)):
-                yield from _edge_rows(batch.column(1)[b], ids[b], words, part)
+                yield from _edge_rows(batch.column(1)[b], ids[b], words, part, crowded.value)
 
-    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     met = rows.mapInArrow(edges, _EDGE_SCHEMA).repartition("key").sortWithinPartitions("key").mapInArrow(_meet, _PATH_SCHEMA)
     # Paths cut where edges met in different tasks grow together again.
     line = Window.partitionBy("doc_id", "source", "shift").orderBy("start")

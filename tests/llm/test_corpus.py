@@ -108,6 +108,28 @@ def test_equal_edges_meet_in_batches_of_any_size(rows):
         assert found == [(5, 1), (10, 7)]
 
 
+def test_edges_around_a_frequent_phrase_are_dealt_out(spark):
+    rng = random.Random(5)
+
+    def words(n: int) -> list[str]:
+        return [f"v{rng.randrange(10**6)}" for _ in range(n)]
+
+    # The hash of this phrase is small, so most edges around it have it as their minimiser.
+    phrase, whole = "five phrase that all use".split(), words(20)
+    rows = [[*words(12), *phrase, *words(12)] for _ in range(300)]
+    rows[7][12:12] = rows[250][17:17] = whole
+    lines = [" ".join(w) for w in rows]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    crowded = repeats._crowded(docs, 13, 5, 200)
+    largest = []
+    for keys in (crowded[:0], crowded):
+        found = repeats._edge_rows(pa.array(lines), np.arange(len(lines)), 13, 5, keys)
+        largest.append(max(Counter(k for b in found for k in b.column("key").to_pylist()).values()))
+    assert largest[0] >= 250 and largest[1] < 10
+    results = [sorted(map(tuple, repeats.repeated_passages(docs, crowd=c).collect())) for c in (0, 200, 1_000_000)]
+    assert results[0] == results[1] == results[2] == [(250, 17, 8, 7, 12)]
+
+
 def test_contamination_and_removal_of_spans(spark):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota kappa lambda."
     benchmark = spark.createDataFrame([(1, item), (2, "Short one"), (3, None), (4, "...")], "item_id long, text string")
