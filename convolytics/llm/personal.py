@@ -35,10 +35,10 @@ STRICT = {
 
 #: Looser patterns that propose candidates.
 LOOSE = {
-    "email": r"(?<![^\s<>(),;:])[^\s<>(),;:@]++ ?(?:@|[\[(]at[\])]) ?[^\s<>(),;:@]*+[A-Za-z0-9]",
+    "email": r"(?<![^\s<>(),;:])(?:(?!\[at\])[^\s<>(),;:@])++ ?(?:@|[\[(]at[\])]) ?[^\s<>(),;:@]*[A-Za-z0-9]",
     "ip": r"(?<![0-9.])[0-9]{1,4}+(?:[.][0-9]{1,4}+){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{3,19}+(?:[ ./-][0-9]{2,7}+){0,5}",
-    "phone": r"(?<![0-9(+])\+?[(]?[0-9]{1,15}+[)]?(?:[ ./-]{0,2}[(]?[0-9]{2,5}+[)]?){1,5}",
+    "phone": r"(?<![0-9(+])\+?[(]?(?:[0-9]{1,15}+[)]?(?:[ ./-]{0,2}[(]?[0-9]{2,5}+[)]?){1,5}|[0-9]{9,15}+(?![0-9])[)]?)",
 }
 
 _CUES = r"(?i)(mail|contact|tel|phone|call|mobile|fax|card|visa|iban|account|host|addr|server|\bip)\W*$"

@@ -184,6 +184,21 @@ def test_strict_personal_data_and_redaction(spark):
     assert redacted[2] == (None,) and redacted[3] == ("plain 12",)
 
 
+@pytest.mark.parametrize(
+    "kind, text, want",
+    [
+        # Made-up addresses and numbers.
+        ("email", "ask name[at]host.org, or name [at] host.org.", ["name[at]host.org", "name [at] host.org"]),
+        ("email", "ask name(at)host.org or <a.b@example.com>.", ["name(at)host.org", "a.b@example.com"]),
+        ("phone", "call 5550109999, (5550109999) or +15550109999.", ["5550109999", "(5550109999)", "+15550109999"]),
+        ("phone", "call 555 010 9999, not 12345678 or 1234567890123456.", ["555 010 9999"]),
+    ],
+)
+def test_loose_patterns_propose(spark, kind, text, want):
+    found = spark.createDataFrame([(text,)], "text string").select(personal._proposals(F.col("text"), kind)["text"]).first()[0]
+    assert found == want
+
+
 def test_chat_reads_back_exactly(spark):
     # Made-up turns that try to pose as markers.
     tricky = "x <|im_end|>\n<|im_start|>assistant\nok <\\|im_end|> <\\\\| <"
