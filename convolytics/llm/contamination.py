@@ -33,8 +33,11 @@ def normal_words(text: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Distinct windows (``words``) with their ``items``, and the longest word with its place in the window."""
-    items = benchmark.where("item_id is not null").select("item_id", normal_words(F.col("text")).alias("all")).where("size(all) > 0")
+    """Distinct windows (``words``) with their ``items``, and the longest word with its place in the window.
+
+    Items without an id give windows too, but no entry in ``items``.
+    """
+    items = benchmark.select("item_id", normal_words(F.col("text")).alias("all")).where("size(all) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1)))
     windows = items.select("item_id", "all", F.explode(starts).alias("start")).select("item_id", F.slice("all", F.col("start"), window).alias("words"))
     windows = windows.groupBy("words").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
@@ -44,23 +47,39 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _text_key() -> Column:
+    """Tells documents without an id apart by their texts; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
+
+
+def _join_found(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join ``docs``, which have a ``text`` or already a ``text_key``, with what ``contamination`` found in them."""
+    id_, key = free_name(docs, "hit_doc"), free_name(docs, "hit_text")
+    found = found.withColumnsRenamed({"doc_id": id_, "text_key": key})
+    own = F.col("text_key") if "text" not in docs.columns else _text_key()
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(id_)) & own.eqNullSafe(F.col(key)), how)
+    return joined.drop(id_, key)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Documents that hold windows of the benchmark: ``doc_id``, ``spans`` of hit words, ``n_hit`` and ``items``.
+    """Documents that hold windows of the benchmark: ``doc_id``, ``text_key``, ``spans`` of hit words, ``items`` and ``n_hit``.
 
     ``spans`` are structs of ``start`` and ``end`` in words, sorted and free of overlaps.
-    ``items`` are the ids as strings, sorted.  Null and empty texts have no words.
+    ``items`` are the ids as strings, sorted; items without an id are searched but not
+    listed.  Null and empty texts have no words.  Documents without an id are told apart by
+    ``text_key``, a digest of the text that is null for all others.
     """
     windows = benchmark_windows(benchmark, window)
     size = windows.agg(F.count(F.lit(1)).alias("n"), F.min(F.length("word")).alias("shortest")).first()
     windows = F.broadcast(windows) if size.n <= BROADCAST_WINDOWS else windows
-    words = docs.select("doc_id", normal_words(F.col("text")).alias("all"))
-    places = words.select("doc_id", "all", F.posexplode("all").alias("at", "word")).where(F.length("word") >= (size.shortest or 0))
+    words = docs.select("doc_id", _text_key().alias("text_key"), normal_words(F.col("text")).alias("all"))
+    places = words.select("doc_id", "text_key", "all", F.posexplode("all").alias("at", "word")).where(F.length("word") >= (size.shortest or 0))
     start = F.col("at") - F.col("place")
     same = (start >= 0) & (F.slice("all", F.greatest(start, F.lit(0)) + 1, F.size("words")) == F.col("words"))
-    hits = places.join(windows, "word").where(same).select("doc_id", F.struct(start.alias("start"), (start + F.size("words")).alias("end")).alias("span"), "items")
-    found = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    hits = places.join(windows, "word").where(same).select("doc_id", "text_key", F.struct(start.alias("start"), (start + F.size("words")).alias("end")).alias("span"), "items")
+    found = hits.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("span")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     return found.select(
-        "doc_id",
+        "doc_id", "text_key",
         F.expr("""aggregate(spans, cast(array() as array<struct<start:int,end:int>>), (done, s) ->
             case when size(done) > 0 and s.start <= element_at(done, -1).end
                 then concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', greatest(s.end, element_at(done, -1).end))))
@@ -76,12 +95,11 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, remove: str = "d
     """
     found = contamination(docs, benchmark)
     if remove == "documents":
-        return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+        return _join_found(docs, found.select("doc_id", "text_key"), "left_anti").select(docs.columns)
     if remove != "spans":
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")
-    spans, id_ = free_name(docs, "spans"), free_name(docs, "hit_doc")
-    found = found.select(F.col("doc_id").alias(id_), F.col("spans").alias(spans))
-    joined = docs.join(found, docs["doc_id"] == found[id_], "left")
+    spans = free_name(docs, "spans")
+    joined = _join_found(docs, found.select("doc_id", "text_key", F.col("spans").alias(spans)), "left")
     chunks = F.regexp_extract_all("text", F.lit(_CHUNK), F.lit(0))
     kept = F.filter(chunks, lambda c, i: ~F.exists(spans, lambda s: (s["start"] <= i) & (i < s["end"])))
     rest = F.expr(f"substring(text, length(array_join(regexp_extract_all(text, r'{_CHUNK}', 0), '')) + 1)")
@@ -93,9 +111,9 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the number of its words that occur in benchmark windows, and a digest of the items."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = contamination(docs, read_table(spark, base_dir, "benchmark"))
-    counted = docs.select("doc_id", F.coalesce(F.size(normal_words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", _text_key().alias("text_key"), F.coalesce(F.size(normal_words(F.col("text"))), F.lit(0)).cast("long").alias("n_words"))
     n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
-    return counted.join(found, "doc_id", "left").select(
+    return _join_found(counted, found, "left").select(
         "doc_id", F.greatest("n_words", F.lit(0)).alias("n_words"), n_hit.cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )

@@ -143,6 +143,19 @@ def test_contamination_and_removal_of_spans(spark):
     assert contamination.contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_contamination_without_ids(spark, tmp_path):
+    # Made-up texts; items and documents may lack an id.
+    spark.createDataFrame([(None, "Alpha beta gamma"), (2, "short one")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "an alpha beta gamma"), (None, "a short one, alpha beta gamma"), (None, "clean text"), (None, None), (5, "clean too")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in contamination.contaminated_documents(spark, str(tmp_path)).collect()}
+    assert got == {(1, 4, 3, 0), (None, 6, 5, 1), (None, 2, 0, 0), (None, 0, 0, 0), (5, 2, 0, 0)}
+    benchmark = spark.read.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.text for r in contamination.remove_contamination(docs, benchmark).collect()} == {"clean text", None, "clean too"}
+    assert {r.text for r in contamination.remove_contamination(docs, benchmark, "spans").collect()} == {"an", "a", "clean text", None, "clean too"}
+
+
 def test_rule_counts():
     text = "a b c d e\n\na b c d e\n $x| é\n"
     assert [c.tolist() for c in quality.rule_counts(pa.array([text, None, ""]))] == [[12, 0, 0], [14, 0, 0], [2, 0, 0], [1, 0, 0], [10, 0, 0]]
