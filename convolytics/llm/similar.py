@@ -1,21 +1,21 @@
-"""Join of documents whose word n-gram sets are alike, as a blocked sparse matrix product.
+"""Join of documents whose word n-gram sets are alike, by the first parts of their sets.
 
-Documents are rows and n-grams columns of a sparse incidence matrix; the product of the
-matrix with itself counts the n-grams that two documents share.  Three bounds keep it
-from being computed in full, and none of them loses a link:
+Documents are rows and n-grams columns of a sparse incidence matrix.  Rows that meet in a
+column of their first parts are candidates, and the whole sets of each candidate pair are
+compared.  Three bounds keep the candidates few, and none of them loses a link:
 
-* Documents with equal sets form a class, and only its smallest id enters the product.
+* Documents with equal sets form a class, and only its smallest id enters the join.
 * In an order of columns that all documents use, two linked documents must already meet
   within the first part of their rows, whose length follows from their sizes.  Columns
   that many documents share come last in that order, so common lines and passages
   hardly bring documents together.
 * Where two rows first meet, what is left of each bounds what they can share.  A pair
-  whose rest is too short for its sizes is discarded inside the product, before it
+  whose rest is too short for its sizes is discarded inside the join, before it
   becomes a row.  In a family of texts that are almost alike enough, the words of their
   own come first and use up that rest, so the family does not become all pairs.
 
 Groups of near copies never become all pairs either: every column first ties its documents
-to one leader.  Only columns in which different components are left are multiplied in full.
+to one leader.  Only in columns in which different components are left do all of these meet.
 """
 
 from __future__ import annotations
