@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import brief_shuffles, saved, ship_package
@@ -183,16 +183,13 @@ def link_similar(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     classes = rows.where("n > 0").groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("rep"))
     members = rows.select("doc_id", "n", "s1", "s2").join(classes, ["n", "s1", "s2"], "left")
 
-    single = rows.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    single = saved(rows.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "single")
     columns = single.select("doc_id", "n", F.posexplode("part").alias("place", "gram"))
     columns = columns.select("gram", F.struct("doc_id", "n", "place").alias("row"))
-    by_gram = Window.partitionBy("gram").orderBy("row.doc_id")
-    met = (
-        columns.withColumn("lead", F.first("row").over(by_gram.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next", F.lead("row.doc_id").over(by_gram))
-        .where((F.col("lead.doc_id") != F.col("row.doc_id")) | F.col("next").isNotNull())
-    )
-    met = saved(met.drop("next"), "met")
+    # Aggregated before the shuffle and joined back, so that a column that many documents share can be split over tasks.
+    lead = F.struct(F.min("row.doc_id").alias("doc_id"), *[F.min_by(f"row.{c}", "row.doc_id").alias(c) for c in ("n", "place")])
+    leads = columns.groupBy("gram").agg(lead.alias("lead"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    met = saved(columns.join(saved(leads, "leads"), "gram"), "met")
 
     pairs = met.where((F.col("lead.doc_id") != F.col("row.doc_id")) & _can_meet("lead", "row", like))
     pairs = pairs.select(F.col("lead.doc_id").alias("a"), F.col("row.doc_id").alias("b")).distinct()

@@ -75,6 +75,18 @@ def test_similar_documents_match_all_pairs(docs, nothing):
     assert similar.link_similar(nothing).count() == 0
 
 
+def test_no_task_needs_all_documents_of_an_ngram(docs, monkeypatch):
+    plans, save = [], similar.saved
+
+    def saved(df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return save(df, name)
+
+    monkeypatch.setattr(similar, "saved", saved)
+    similar.link_similar(docs)
+    assert plans and not any("Window" in p for p in plans)
+
+
 def test_repeated_passages_match_windows(docs, nothing):
     first, want = {}, {}
     for i, t in enumerate(texts(3)):
