@@ -36,6 +36,8 @@ from .words import blocks, split_words
 SAMPLE, SAMPLE_CHARS = 2_000, 8_000
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
+#: Frames do without the four bytes that mark a zstandard file.
+FRAMES = zstandard.FORMAT_ZSTD1_MAGICLESS
 #: Words whose ids a Python worker remembers, also for its next tasks (about 40 bytes each).
 REMEMBERED = 2_000_000
 
@@ -138,7 +140,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, whole:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, trained = shared.value
         encoder = _encoder(text, whole)
-        compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(trained))
+        how = zstandard.ZstdCompressionParameters.from_level(3, format=FRAMES, write_content_size=True)
+        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(trained), compression_params=how)
         for batch in batches:
             for b in blocks(batch.column(1), BLOCK_BYTES):
                 part = batch.slice(b.start, b.stop - b.start)
@@ -196,7 +199,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     wanted = None if doc_ids is None else set(doc_ids)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared.value))
+        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(shared.value), format=FRAMES)
         for batch in batches:
             for row in batch.to_pylist():
                 if row["dictionary"] != name:
@@ -204,7 +207,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
                 start, at, out = row["start"], 0, []
                 for doc_id, count, end in zip(row["doc_ids"], row["counts"], row["ends"]):
                     if wanted is None or doc_id in wanted:
-                        ids = np.frombuffer(decompressor.decompress(row["frames"][at:end]), f"<u{width}")
+                        ids = np.frombuffer(decompressor.decompress(row["frames"][at:end], count * width), f"<u{width}")
                         out.append((doc_id, start, len(ids), ids.astype("<u4").tobytes()))
                     start, at = start + count, end
                 if out:
