@@ -82,11 +82,15 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
+#: Folders that ``saved`` made in this process, by their last part.
+_saved: dict[str, str] = {}
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared folder and read it back, so that later steps do not repeat its work.
 
     Unlike cached rows, the files outlive any executor, and a reader loads only the columns
-    it uses.  They are deleted when the application ends.
+    it uses.  They are deleted when the application ends, or before that by ``release``.
     """
     spark = df.sparkSession
     path = work_path(spark, "saved", name)
@@ -94,9 +98,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    _saved[path.rsplit("/", 1)[1]] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that ``saved`` returned, once nothing will read it again."""
+    sc = table.sparkSession.sparkContext
+    for folder in {f.split("/")[-2] for f in table.inputFiles()}:
+        path = _saved.pop(folder, None)
+        if path:
+            jvm_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+            jvm_path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of an input table stored as ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
