@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +39,15 @@ _FACTOR = np.uint64(0xD1342543DE82EF95)
 class Mining:
     """Phrases of 2 to ``longest`` words with at least ``least`` occurrences in their language.
 
-    The corpus is scanned in ``shards`` parts.  The bit map has 2 ** ``bits`` bits; a larger one
-    keeps more rare phrases out of the count and changes no result.  A task adds up ``held``
-    phrases before it passes their counts on.
+    The corpus is scanned in ``shards`` parts.  The bit map grows with the number of words, up to
+    2 ** ``bits`` bits; a larger one keeps more rare phrases out of the count and changes no
+    result.  A task adds up ``held`` phrases before it passes their counts on.
     """
 
     longest: int = 5
     least: int = 100
     shards: int = 4
-    bits: int = 26
+    bits: int = 30
     held: int = 2_000_000
 
 
@@ -90,14 +91,14 @@ def _tokens(docs: DataFrame) -> DataFrame:
                 _, found, piece = _words(batch, b)
                 ends = np.flatnonzero(np.diff(piece)) + 1
                 found = np.insert(found, ends, 0).view(np.int64)
-                yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))], ["keys"])
+                row = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))
+                yield pa.record_batch([row, pa.array([np.count_nonzero(found)])], ["keys", "words"])
 
-    return docs.select("text", F.xxhash64("lang").alias("of")).mapInArrow(keys, "keys array<long>")
+    return docs.select("text", F.xxhash64("lang").alias("of")).mapInArrow(keys, "keys array<long>, words long")
 
 
-def _scan(shard: DataFrame, first_circle: bool, now: np.ndarray, before: np.ndarray, how: Mining) -> DataFrame:
-    """Occurrences in one shard of all phrases that are being counted."""
-    shared = shard.sparkSession.sparkContext.broadcast((now, before))
+def _scan(shard: DataFrame, first_circle: bool, shared: Broadcast, how: Mining) -> DataFrame:
+    """Occurrences in one shard of all phrases that are being counted, given the bit maps of now and of one circle ago."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
@@ -122,7 +123,7 @@ def _scan(shard: DataFrame, first_circle: bool, now: np.ndarray, before: np.ndar
         if held:
             yield _added(held)
 
-    return shard.mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return shard.select("keys").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _frequent(counts: list[DataFrame], how: Mining) -> DataFrame:
@@ -130,13 +131,13 @@ def _frequent(counts: list[DataFrame], how: Mining) -> DataFrame:
     return every.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= how.least)
 
 
-def _bit_map(frequent: DataFrame, how: Mining) -> np.ndarray:
-    """Bits of the given phrases; at most 2 ** (bits - 6) rows reach the driver, however many phrases there are."""
-    place = F.col("gram").bitwiseAND(F.lit((1 << how.bits) - 1))
+def _bit_map(frequent: DataFrame, size: int) -> np.ndarray:
+    """Bits of the given phrases in ``size`` words; no more rows reach the driver, however many phrases there are."""
+    place = F.col("gram").bitwiseAND(F.lit(size * 64 - 1))
     bit = F.expr("shiftleft(1L, cast(gram & 63 as int))")
     with brief_shuffles(frequent.sparkSession):
         rows = frequent.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(1 << (how.bits - 6), np.uint64)
+    bits = np.zeros(size, np.uint64)
     bits[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return bits
 
@@ -145,15 +146,19 @@ def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
     """Counts of all frequent phrases, single words included, and a bit map of them."""
     tokens = saved(_tokens(docs), "tokens")
     files = sorted(tokens.inputFiles())
-    reader = docs.sparkSession.read.schema(tokens.schema)
-    maps, counts = [np.zeros(1 << (how.bits - 6), np.uint64)], []
+    spark = docs.sparkSession
+    reader = spark.read.schema(tokens.schema)
+    words = tokens.agg(F.sum("words")).first()[0] or 0
+    size = 1 << max(0, min(how.bits, (4 * words // how.least).bit_length()) - 6)
+    maps, counts = [np.zeros(size, np.uint64)], []
     while len(counts) < how.shards or (maps[-1] != maps[-1 - how.shards]).any():
         step = len(counts)
         shard = files[step % how.shards :: how.shards]
-        first, before = step < how.shards, maps[max(0, step - how.shards)]
-        found = _scan(reader.parquet(*shard) if shard else tokens.limit(0), first, maps[-1], before, how)
+        shared = spark.sparkContext.broadcast((maps[-1], maps[max(0, step - how.shards)]))
+        found = _scan(reader.parquet(*shard) if shard else tokens.limit(0), step < how.shards, shared, how)
         counts.append(saved(found, "counts"))
-        maps.append(maps[-1] | _bit_map(_frequent(counts[-how.shards :], how), how))
+        shared.destroy()
+        maps.append(maps[-1] | _bit_map(_frequent(counts[-how.shards :], how), size))
     return saved(_frequent(counts, how), "frequent"), maps[-1]
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import brief_shuffles, saved, ship_package
+from ..session import brief_shuffles, release, saved, ship_package
 from .components import components
 from .tables import read_table
 from .words import Words, blocks, mix, ngrams, split_words
@@ -86,7 +86,7 @@ def _common_grams(docs: DataFrame, like: Likeness) -> tuple[np.ndarray, np.ndarr
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
-            for b in blocks(batch.column(0)):
+            for b in blocks(batch.column(0), 1 << 20):
                 held.append(gram_sets(split_words(batch.column(0)[b], lower=True), like.words)[1])
                 if sum(map(len, held)) >= like.held:
                     yield repeated(held)
@@ -118,7 +118,7 @@ def _rows(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], like: Likeness
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in blocks(batch.column(1)):
+            for b in blocks(batch.column(1), 1 << 20):
                 part = batch.slice(b.start, b.stop - b.start)
                 doc, grams = gram_sets(split_words(part.column(1), lower=True), like.words)
                 n = np.bincount(doc, minlength=len(part))
@@ -141,7 +141,7 @@ def _rows(docs: DataFrame, common: tuple[np.ndarray, np.ndarray], like: Likeness
 def _whole_sets(docs: DataFrame, like: Likeness) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in blocks(batch.column(1)):
+            for b in blocks(batch.column(1), 1 << 20):
                 part = batch.slice(b.start, b.stop - b.start)
                 doc, grams = gram_sets(split_words(part.column(1), lower=True), like.words)
                 yield pa.record_batch([part.column(0), _lists(grams, np.bincount(doc, minlength=len(part)))], ["id", "grams"])
@@ -164,12 +164,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) whose whole sets are alike enough."""
     ids = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = saved(_whole_sets(docs.join(ids, "doc_id", "left_semi"), like), "sets").dropDuplicates(["id"])
+    whole = saved(_whole_sets(docs.join(ids, "doc_id", "left_semi"), like), "sets")
+    sets = whole.dropDuplicates(["id"])
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("ga"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("gb"))
     shared = F.size(F.array_intersect("ga", "gb"))
     both = pairs.select("a", "b").join(left, "a").join(right, "b")
-    return both.where(_enough(shared, F.size("ga") + F.size("gb"), like)).select("a", "b")
+    links = saved(both.where(_enough(shared, F.size("ga") + F.size("gb"), like)).select("a", "b"), "links")
+    release(whole)
+    return links
 
 
 def link_similar(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -193,7 +196,8 @@ def link_similar(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
     pairs = met.where((F.col("lead.doc_id") != F.col("row.doc_id")) & _can_meet("lead", "row", like))
     pairs = pairs.select(F.col("lead.doc_id").alias("a"), F.col("row.doc_id").alias("b")).distinct()
-    links = saved(_verified(saved(pairs, "pairs"), docs, like), "links")
+    release(single)
+    links = _verified(saved(pairs, "pairs"), docs, like)
     found = components(links)
 
     # Columns in which documents of different components are left: all but the largest meet the others.
@@ -209,7 +213,7 @@ def link_similar(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     crossed = crossed.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
     crossed = saved(crossed.distinct(), "crossed")
     if not crossed.isEmpty():
-        more = saved(_verified(crossed, docs, like), "more")
+        more = _verified(crossed, docs, like)
         if not more.isEmpty():
             found = components(links.unionByName(more))
 

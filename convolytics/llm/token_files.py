@@ -38,6 +38,8 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 #: Frames do without the four bytes that mark a zstandard file.
 FRAMES = zstandard.FORMAT_ZSTD1_MAGICLESS
+#: Up to so many files, their starts reach every task as a list (16 bytes each); otherwise blocks are shuffled to them.
+MANY_SHARDS = 1_000_000
 #: Words whose ids a Python worker remembers, also for its next tasks (about 40 bytes each).
 REMEMBERED = 2_000_000
 
@@ -190,7 +192,8 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     shards = table.groupBy("shard").agg(F.sum(size).alias("size"))
     # One row per file: few enough for one task, whatever the number of documents.
     earlier = F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
-    starts = shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("shard_start"))
+    starts = saved(shards.select("shard", F.coalesce(earlier, F.lit(0)).alias("shard_start")), "starts")
+    starts = F.broadcast(starts) if starts.count() <= MANY_SHARDS else starts
     if doc_ids is not None:
         near = F.lit(False)
         for i in doc_ids:

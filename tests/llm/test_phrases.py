@@ -54,12 +54,12 @@ def test_no_documents(spark):
 def test_longer_phrases_join_and_leave_the_count(spark, rows, monkeypatch):
     scans, scan = [], phrases._scan
 
-    def watched(shard, first, now, before, how):
-        scans.append((first, int((now != 0).sum()), int((before != 0).sum())))
-        return scan(shard, first, now, before, how)
+    def watched(shard, first, shared, how):
+        scans.append((first, int((shared.value[0] != 0).sum())))
+        return scan(shard, first, shared, how)
 
     monkeypatch.setattr(phrases, "_scan", watched)
     collocations(spark.createDataFrame(rows, DOCS).repartition(9), Mining(least=12, shards=4))
-    assert [first for first, *_ in scans[:5]] == [True] * 4 + [False]
+    assert [first for first, _ in scans[:5]] == [True] * 4 + [False]
     assert scans[1][1] > 0, "frequent words let pairs into the count before the first circle is closed"
     assert len(scans) < 5 * 4
