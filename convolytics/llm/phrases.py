@@ -32,6 +32,9 @@ from .words import Words, blocks, mix, split_words
 CUTS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
+#: Up to so many phrases of the last scan, only their counts are added up again (8 bytes each in every task).
+FEW = 1_000_000
+
 _FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
@@ -48,7 +51,7 @@ class Mining:
     least: int = 100
     shards: int = 4
     bits: int = 30
-    held: int = 2_000_000
+    held: int = 500_000
 
 
 def _words(batch: pa.RecordBatch, b: slice) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -83,20 +86,28 @@ def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
-    """One row per megabyte of text: word keys in order, with a 0 after each piece."""
+    """Per document its word keys in order, with a 0 after each piece, and the number of words."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in blocks(batch.column(0), 1 << 20):
-                _, found, piece = _words(batch, b)
-                ends = np.flatnonzero(np.diff(piece)) + 1
-                found = np.insert(found, ends, 0).view(np.int64)
-                row = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))
-                yield pa.record_batch([row, pa.array([np.count_nonzero(found)])], ["keys", "words"])
+                words, found, piece = _words(batch, b)
+                last = np.flatnonzero(np.append(piece[1:] != piece[:-1], True)[: len(piece)])
+                length = words.counts() + np.bincount(words.doc[last], minlength=words.texts)
+                offsets = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+                rows = pa.ListArray.from_arrays(offsets, pa.array(np.insert(found, last + 1, 0).view(np.int64)))
+                yield pa.record_batch([rows, pa.array(words.counts())], ["keys", "words"])
 
     return docs.select("text", F.xxhash64("lang").alias("of")).mapInArrow(keys, "keys array<long>, words long")
 
 
+def _runs(lists: pa.ListArray, size: int = 1 << 18) -> Iterator[np.ndarray]:
+    """The values of all lists, about ``size`` at a time, without cutting a list."""
+    offsets = lists.offsets.to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff((offsets[1:] - offsets[0]) // size)) + 1), len(lists)]
+    return (lists.values[offsets[a] : offsets[b]].to_numpy().view(np.uint64) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _scan(shard: DataFrame, first_circle: bool, shared: Broadcast, how: Mining) -> DataFrame:
     """Occurrences in one shard of all phrases that are being counted, given the bit maps of now and of one circle ago."""
 
@@ -104,8 +115,7 @@ def _scan(shard: DataFrame, first_circle: bool, shared: Broadcast, how: Mining)
         now, before = shared.value
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for row in range(len(batch)):
-                keys = batch.column(0)[row].values.to_numpy().view(np.uint64)
+            for keys in _runs(batch.column(0)):
                 grams, at, done = keys, np.flatnonzero(keys), keys != 0
                 if first_circle:
                     held.append(np.unique(keys[at], return_counts=True))
@@ -126,8 +136,11 @@ def _scan(shard: DataFrame, first_circle: bool, shared: Broadcast, how: Mining)
     return shard.select("keys").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: list[DataFrame], how: Mining) -> DataFrame:
+def _frequent(counts: list[DataFrame], how: Mining, seen: DataFrame | None = None) -> DataFrame:
+    """Phrases whose counts add up to the threshold; with ``seen``, only those that it holds."""
     every = reduce(DataFrame.unionByName, counts)
+    if seen is not None and seen.count() <= FEW:
+        every = every.join(F.broadcast(seen.select("gram")), "gram", "left_semi")
     return every.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= how.least)
 
 
@@ -158,7 +171,7 @@ def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
         found = _scan(reader.parquet(*shard) if shard else tokens.limit(0), step < how.shards, shared, how)
         counts.append(saved(found, "counts"))
         shared.destroy()
-        maps.append(maps[-1] | _bit_map(_frequent(counts[-how.shards :], how), size))
+        maps.append(maps[-1] | _bit_map(_frequent(counts[-how.shards :], how, counts[-1]), size))
     return saved(_frequent(counts, how), "frequent"), maps[-1]
 
 
