@@ -4,8 +4,9 @@ A source's target divided by its size is the expected number of copies of each o
 documents.  The whole part is certain; the fraction is settled in pairs: words move at
 random from one document of a pair to the other until one of them is taken fully or not
 at all, and the other carries the remaining fraction to its next pair.  Nothing is lost on
-the way, so a source misses its target by half a document at most, while every document
-keeps its expected number of copies.
+the way, so every document keeps its expected number of copies.  The fraction that is left
+when a source has no more pairs is taken as part of its last document, and the source meets
+its target to the word.
 
 Pairs meet in blocks of bounded size, whose remainders meet in the next level of a tree.
 A source that holds most documents therefore spreads over many tasks.
@@ -30,7 +31,8 @@ _SETTLE = """aggregate(units, named_struct('rest', cast(null as struct<{unit}>),
     when s.rest is null then named_struct('rest', b, 'done', s.done)
     when s.rest.part in (0D, 1D) then named_struct('rest', b, 'done', concat(s.done, array(s.rest)))
     else {moved} end)"""
-_UNIT = "size:double,luck:double,doc_id:bigint,part:double,whole:int"
+#: Units are sorted by these fields; the random number comes after the id, so that it never decides the order.
+_UNIT = "size:double,doc_id:bigint,luck:double,part:double,whole:int"
 
 
 def _settle() -> str:
@@ -43,7 +45,7 @@ def _settle() -> str:
     up, down = "least(1 - a.part, b.part * b.size / a.size)", "least(a.part, (1 - b.part) * b.size / a.size)"
 
     def unit(name: str, part: str) -> str:
-        fields = ", ".join(f"'{f}', {name}.{f}" for f in ("size", "luck", "doc_id"))
+        fields = ", ".join(f"'{f}', {name}.{f}" for f in ("size", "doc_id", "luck"))
         return f"named_struct({fields}, 'part', cast({part} as double), 'whole', {name}.whole)"
 
     def ends(rest: str, done: str) -> str:
@@ -89,9 +91,10 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> D
 
 
 def mix_copies(docs: DataFrame, seed: int = 5) -> DataFrame:
-    """Per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of the source and ``copies``.
+    """Per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of the source, ``copies`` and ``taken``.
 
-    The same input and seed give the same copies.  Rows that repeat a ``doc_id`` within a
+    ``copies`` counts whole copies and ``taken`` their words.  One document of a source may
+    add some words: its first ones, until ``taken`` is reached.  The same input and seed give the same copies.  Rows that repeat a ``doc_id`` within a
     source count as one document with all their words.  A text without words gets no copies.
     """
     sizes = docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"))
@@ -99,16 +102,20 @@ def mix_copies(docs: DataFrame, seed: int = 5) -> DataFrame:
     targets = saved(source_targets(sizes), "targets")
     of_source = targets.select(F.col("source").alias("of"), "source_size", "target", "n")
     share = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    luck = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+
+    def luck(doc_id: str, level: int) -> Column:
+        return F.pmod(F.xxhash64(doc_id, F.lit(seed), F.lit(level)), F.lit(1 << 40)) / float(1 << 40)
+
     units = sizes.join(F.broadcast(of_source) if targets.count() <= 100_000 else of_source, F.col("source").eqNullSafe(F.col("of"))).select(
-        "source", "n", F.col("size").cast("double").alias("size"), luck.alias("luck"), "doc_id",
+        "source", "n", F.col("size").cast("double").alias("size"), "doc_id", luck("doc_id", 0).alias("luck"),
         (share - F.floor(share)).alias("part"), F.floor(share).cast("int").alias("whole"),
     )
     fields = [f.split(":")[0] for f in _UNIT.split(",")]
     settled = [units.where("part = 0").select("source", *fields)]
-    block = F.floor(F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.ceil(F.col("n") / BLOCK)))
+    block = F.floor(F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(-1)), F.ceil(F.col("n") / BLOCK)))
     waiting = units.where("part > 0").select("source", block.alias("block"), F.struct(*fields).alias("unit"))
     blocks = -(-(targets.agg(F.max("n")).first()[0] or 0) // BLOCK)
+    level = 0
     while True:
         # The largest come first: their fractions then have the most partners.
         met = waiting.groupBy("source", "block").agg(F.sort_array(F.collect_list("unit"), asc=False).alias("units"))
@@ -117,27 +124,30 @@ def mix_copies(docs: DataFrame, seed: int = 5) -> DataFrame:
         if blocks <= 1:
             break
         blocks = -(-blocks // BLOCK)
-        waiting = met.select("source", F.floor(F.col("block") / BLOCK).alias("block"), F.col("rest").alias("unit"))
-    last = met.select("source", "rest.*").withColumn("part", F.round("part"))
-    settled.append(last.select("source", *fields))
+        level += 1
+        # A remainder has used its random number, and needs a new one for its next pair.
+        rest = F.col("rest").withField("luck", luck("rest.doc_id", level))
+        waiting = met.select("source", F.floor(F.col("block") / BLOCK).alias("block"), rest.alias("unit"))
+    settled.append(met.select("source", "rest.*").select("source", *fields))
     whole = settled[0]
     for more in settled[1:]:
         whole = whole.unionByName(more)
     return whole.join(F.broadcast(of_source) if targets.count() <= 100_000 else of_source, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "source", F.col("size").cast("long").alias("size"), "source_size", "target",
-        (F.col("whole") + F.col("part")).cast("int").alias("copies"),
+        (F.col("whole") + F.floor("part")).cast("int").alias("copies"), F.round((F.col("whole") + F.col("part")) * F.col("size")).cast("long").alias("taken"),
     )
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the mix takes from every document."""
     mixed = mix_copies(read_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the mix takes at least once, with their number of ``copies``."""
-    copies, id_, of = (free_name(docs, n) for n in ("copies", "mixed_doc", "mixed_source"))
-    mixed = mix_copies(docs).where("copies > 0").select(F.col("doc_id").alias(id_), F.col("source").alias(of), F.col("copies").alias(copies))
+    """Documents that the mix takes, with their number of whole ``copies`` and of words ``taken``."""
+    copies, taken, id_, of = (free_name(docs, n) for n in ("copies", "taken", "mixed_doc", "mixed_source"))
+    columns = [F.col(a).alias(b) for a, b in (("doc_id", id_), ("source", of), ("copies", copies), ("taken", taken))]
+    mixed = mix_copies(docs).where("taken > 0").select(*columns)
     same = docs["doc_id"].cast("long").eqNullSafe(mixed[id_]) & docs["source"].eqNullSafe(mixed[of])
-    return docs.join(mixed, same).select(*docs.columns, copies)
+    return docs.join(mixed, same).select(*docs.columns, copies, taken)
