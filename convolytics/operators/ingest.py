@@ -3,10 +3,11 @@
 Pipeline (one shuffle of the wide rows, the rest on narrow columns):
 
 1. ``dedupe``: retried flushes repeat an envelope with the same ``event_id``; keep one.
-2. ``fill``: an envelope without a conversation id belongs to the conversation its
+2. ``parse``: read the JSON payload once into typed columns (VARIANT based), and drop
+   those that the job does not need.
+3. ``fill``: an envelope without a conversation id belongs to the conversation its
    producer last opened; an as-of lookup per producer, bucketed in time so one busy
    producer does not land in one task, over only the rows that need it.
-3. ``parse``: read the JSON payload once into typed columns (VARIANT based).
 4. ``validate``: one ``when`` chain gives the first reject reason.
 5. ``position`` and ``environment``: per-conversation index of accepted events and the
    environment of the conversation's first accepted conversation event.
@@ -17,6 +18,8 @@ with their reason and counts always add up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from ..functions.text import is_blank
 from ..functions.times import parse_iso_utc, utc_date
 from .ordered import fill_forward, row_index
 
+Save = Callable[[DataFrame, str], DataFrame]
+
 EVENT_TYPES = ["conversation", "question", "answer", "full", "attachments", "action", "button"]
 MESSAGE_TYPES = ["question", "answer", "full"]
 KEY = ["agent_id", "conversation_id"]
@@ -43,6 +48,9 @@ REJECT_REASONS = [
     "invalid_button",
 ]
 
+# Columns that hold what people and tools wrote; most metrics need none of them.
+TEXT_COLUMNS = ["content", "question", "answer", "response", "tools_used"]
+
 # Conversation attributes sent with get-or-create events.
 CONVERSATION_ATTRS = ["name", "customer_id", "customer_ip_address", "device", "source", "language"]
 
@@ -99,7 +107,11 @@ def parse(events: DataFrame) -> DataFrame:
     )
 
 
-def fill_conversation_ids(events: DataFrame) -> DataFrame:
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def fill_conversation_ids(events: DataFrame, save: Save = _as_is) -> DataFrame:
     """Fill null conversation ids from the producer's latest conversation event at or before each event.
 
     Only the events that need a fill, plus narrow marker rows of the conversation
@@ -114,11 +126,12 @@ def fill_conversation_ids(events: DataFrame) -> DataFrame:
     lookup = queries.unionByName(markers, allowMissingColumns=True)
     filled = fill_forward(lookup, ["producer_id"], ORDER, F.col("_open"), "_open_conversation")
     filled = filled.filter(F.col("_query")).withColumn("conversation_id", F.col("_open_conversation")).select(*events.columns)
+    filled = save(filled, "filled")
     return events.filter(~needs).unionByName(filled).withColumn("agent_id", agent_key(F.col("agent_id")))
 
 
-def reject_reason() -> Column:
-    """First failing check of an event, or null when it is accepted."""
+def payload_fault() -> Column:
+    """First failing check of an event's type and payload, whatever conversation it belongs to."""
     t = F.col("type")
     bad_content = (
         (t.isin("question", "answer") & ((F.col("_content_type") != "STRING") | is_blank(F.col("content"))))
@@ -131,20 +144,32 @@ def reject_reason() -> Column:
     return (
         F.when(~F.col("is_object"), F.lit("bad_json"))
         .when(~t.isin(*EVENT_TYPES) | t.isNull(), F.lit("unknown_type"))
-        .when(is_blank(F.col("conversation_id")), F.lit("missing_conversation_id"))
         .when(F.coalesce(bad_content, F.lit(True)), F.lit("invalid_content"))
         .when(bad_action, F.lit("invalid_action"))
         .when(bad_button, F.lit("invalid_button"))
     )
 
 
-def check_events(event_log: DataFrame) -> DataFrame:
+def reject_reason(fault: Column) -> Column:
+    """First failing check of an event, or null when it is accepted.
+
+    A missing conversation comes after an unreadable payload or type, and before all else.
+    """
+    missing = is_blank(F.col("conversation_id")) & ~F.coalesce(fault.isin("bad_json", "unknown_type"), F.lit(False))
+    return F.when(missing, F.lit("missing_conversation_id")).otherwise(fault)
+
+
+def check_events(event_log: DataFrame, texts: bool = True, save: Save = _as_is) -> DataFrame:
     """Deduplicate, parse, fill and validate: one row per distinct event with ``reject_reason``.
 
     This is all most analytics need; ``index_events`` adds positions and environments.
+    Without ``texts``, the columns of ``TEXT_COLUMNS`` are left out.
+    ``save(df, name)`` may write the distinct events, and those whose conversation was filled
+    in, so that the steps after them do not repeat this work.
     """
-    events = parse(fill_conversation_ids(dedupe(event_log)))
-    return events.withColumn("reject_reason", reject_reason())
+    events = parse(dedupe(event_log)).withColumn("_fault", payload_fault()).drop("_content_type", *([] if texts else TEXT_COLUMNS))
+    events = fill_conversation_ids(save(events, "events"), save)
+    return events.withColumn("reject_reason", reject_reason(F.col("_fault"))).drop("_fault")
 
 
 def index_events(checked: DataFrame, environment: str | None = None) -> DataFrame:

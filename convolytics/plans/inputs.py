@@ -5,17 +5,23 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.feedback import accepted_feedback, check_feedback
-from ..operators.ingest import check_events, index_events
+from ..operators.ingest import TEXT_COLUMNS, check_events, index_events
 from ..operators.store import merge_store
 from ..session import saved, table_path
 
 
 class Inputs:
-    """Input tables of one folder and the derived tables most jobs start from."""
+    """Input tables of one folder and the derived tables most jobs start from.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Without ``texts``, messages and tool responses are not written, and their columns are
+    null; counts, times and names are all there.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, texts: bool = True):
+        self.texts = texts
         self.spark = spark
         self.base_dir = base_dir
 
@@ -25,7 +31,7 @@ class Inputs:
     @cached_property
     def events(self) -> DataFrame:
         """Every distinct event with its payload columns and reject reason, as a lazy plan."""
-        return check_events(self.table("event_log"))
+        return check_events(self.table("event_log"), self.texts)
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -34,7 +40,8 @@ class Inputs:
         Most jobs read events in several branches.  Deduplicating and parsing them again in
         each takes more than twice as long; read back, each branch loads only its columns.
         """
-        return saved(self.events, "events")
+        events = check_events(self.table("event_log"), self.texts, saved)
+        return events if self.texts else events.withColumns({c: F.lit(None).cast("string") for c in TEXT_COLUMNS})
 
     @cached_property
     def indexed(self) -> DataFrame:
