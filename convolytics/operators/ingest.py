@@ -167,8 +167,18 @@ def check_events(event_log: DataFrame, texts: bool = True, save: Save = _as_is)
     ``save(df, name)`` may write the distinct events, and those whose conversation was filled
     in, so that the steps after them do not repeat this work.
     """
-    events = parse(dedupe(event_log)).withColumn("_fault", payload_fault()).drop("_content_type", *([] if texts else TEXT_COLUMNS))
-    events = fill_conversation_ids(save(events, "events"), save)
+    return assign_events(save(distinct_events(event_log, texts), "events"), save)
+
+
+def distinct_events(event_log: DataFrame, texts: bool = True) -> DataFrame:
+    """One row per event with its payload columns and ``_fault``, before conversations are filled in."""
+    events = parse(dedupe(event_log)).withColumn("_fault", payload_fault())
+    return events.drop("_content_type", *([] if texts else TEXT_COLUMNS))
+
+
+def assign_events(distinct: DataFrame, save: Save = _as_is) -> DataFrame:
+    """Fill in missing conversations of distinct events and give each its ``reject_reason``."""
+    events = fill_conversation_ids(distinct, save)
     return events.withColumn("reject_reason", reject_reason(F.col("_fault"))).drop("_fault")
 
 

@@ -118,6 +118,24 @@ def daily_overview(validated: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def daily_by_agent(validated: DataFrame, scope: DataFrame) -> DataFrame:
+    """Per UTC day and agent: messages, conversations with a message, tool calls, failed ones, and clicks.
+
+    ``scope`` holds the keys of the conversations that count.  Days without any of these have no row.
+    """
+    t = F.col("type")
+    call = (t == "action") & (F.col("action_name") != TOKEN_ACTION)
+    failed = F.coalesce(F.char_length(F.coalesce("error_msg", "error_message")) > 0, F.lit(False))
+    per_key = accepted(validated).groupBy(*KEY, utc_date(F.col("ts")).alias("day")).agg(
+        F.sum(message_weight()).alias("m"), F.count_if(call).alias("c"), F.count_if(call & failed).alias("e"), F.count_if(t == "button").alias("b")
+    )
+    per_key = per_key.filter("m + c + b > 0").join(scope, KEY, "left_semi")
+    return per_key.groupBy("day", "agent_id").agg(
+        F.sum("m").cast("long").alias("messages"), F.count_if(F.col("m") > 0).alias("conversations"), F.sum("c").cast("long").alias("tool_calls"),
+        F.sum("e").cast("long").alias("tool_errors"), F.sum("b").cast("long").alias("clicks"),
+    )
+
+
 def conversation_duration(store: DataFrame) -> DataFrame:
     s = in_scope(store).filter(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull())
     return s.agg(

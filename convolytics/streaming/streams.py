@@ -32,13 +32,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the files of table ``name`` (``<name>*.parquet``) under ``base_dir``."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(base_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the files of table ``name``: ``<name>*.parquet`` under ``base_dir``, files or folders of files."""
+    path = f"{base_dir}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(path)
 
 
 def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -129,7 +128,7 @@ write_ingest_tables = ingest_tables_writer()
 def stream_ingest_event_log(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """The event-log ingest run as a stream; the final outcome table equals the batch job's."""
     work = work_path(spark, "streams", "ingest")
-    files = spark.read.option("pathGlobFilter", "attachment_files*.parquet").parquet(base_dir)
+    files = spark.read.parquet(f"{base_dir}/attachment_files*.parquet")
     stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, ingest_tables_writer(files))
     return latest_version(spark, work, "events")
 
@@ -159,7 +158,7 @@ def hourly_token_cost(spark: SparkSession, base_dir: str, max_files: int | None
     model is the current value.
     """
     work = work_path(spark, "streams", "token_cost")
-    prices = broadcast_if_small(spark.read.option("pathGlobFilter", "model_prices*.parquet").parquet(base_dir))
+    prices = broadcast_if_small(spark.read.parquet(f"{base_dir}/model_prices*.parquet"))
     usage = normalize_usage(table_stream(spark, base_dir, "token_usage", max_files))
     cost = F.col("prompt_tokens").cast("decimal(18,0)") * F.col("prompt_price") + F.col("completion_tokens").cast(
         "decimal(18,0)"
