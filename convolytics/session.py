@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -67,6 +68,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Queries planned within this block hand Python tasks at most ``rows`` rows at a time, to save memory where rows are long."""
+    before = spark.conf.get(BATCH_ROWS_CONF)
+    spark.conf.set(BATCH_ROWS_CONF, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS_CONF, before)
+
+
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries that finish within this block remove their shuffle files at once.
