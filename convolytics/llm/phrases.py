@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import brief_shuffles, saved, ship_package
+from ..session import brief_shuffles, saved, ship_package, small_batches
 from .tables import read_table
 from .words import Words, blocks, mix, split_words
 
@@ -157,9 +157,10 @@ def _bit_map(frequent: DataFrame, size: int) -> np.ndarray:
 
 def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
     """Counts of all frequent phrases, single words included, and a bit map of them."""
-    tokens = saved(_tokens(docs), "tokens")
-    files = sorted(tokens.inputFiles())
     spark = docs.sparkSession
+    with small_batches(spark):
+        tokens = saved(_tokens(docs), "tokens")
+    files = sorted(tokens.inputFiles())
     reader = spark.read.schema(tokens.schema)
     words = tokens.agg(F.sum("words")).first()[0] or 0
     size = 1 << max(0, min(how.bits, (4 * words // how.least).bit_length()) - 6)
@@ -169,7 +170,8 @@ def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
         shard = files[step % how.shards :: how.shards]
         shared = spark.sparkContext.broadcast((maps[-1], maps[max(0, step - how.shards)]))
         found = _scan(reader.parquet(*shard) if shard else tokens.limit(0), step < how.shards, shared, how)
-        counts.append(saved(found, "counts"))
+        with small_batches(spark):
+            counts.append(saved(found, "counts"))
         shared.destroy()
         maps.append(maps[-1] | _bit_map(_frequent(counts[-how.shards :], how, counts[-1]), size))
     return saved(_frequent(counts, how), "frequent"), maps[-1]
