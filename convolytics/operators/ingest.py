@@ -182,6 +182,13 @@ def assign_events(distinct: DataFrame, save: Save = _as_is) -> DataFrame:
     return events.withColumn("reject_reason", reject_reason(F.col("_fault"))).drop("_fault")
 
 
+def environments(checked: DataFrame) -> DataFrame:
+    """``environment`` of each key's first accepted conversation event, null where that names none."""
+    opened = accepted(checked).filter(F.col("type") == "conversation")
+    first = F.min_by(F.struct(F.col("conv_environment").alias("environment")), F.struct(*ORDER))
+    return opened.groupBy(*KEY).agg(first.alias("_first")).select(*KEY, "_first.environment")
+
+
 def index_events(checked: DataFrame, environment: str | None = None) -> DataFrame:
     """Add ``position`` (zero-based, per key, accepted events only) and ``environment``
     (of the key's first accepted conversation event, else ``development``).
@@ -190,19 +197,11 @@ def index_events(checked: DataFrame, environment: str | None = None) -> DataFram
     """
     accepted_ev = checked.filter(F.col("reject_reason").isNull())
     rejected = checked.filter(F.col("reject_reason").isNotNull())
-    first_conversation = (
-        accepted_ev.filter(F.col("type") == "conversation")
-        .groupBy(*KEY)
-        .agg(F.min_by(F.struct(F.col("conv_environment").alias("e")), F.struct(*ORDER)).alias("_first"))
-        .select(*KEY, F.col("_first")["e"].alias("_env"))
-    )
     accepted_ev = row_index(accepted_ev, KEY, ORDER, "position")
     if environment is not None:
         accepted_ev = accepted_ev.withColumn("environment", F.lit(environment))
     else:
-        accepted_ev = accepted_ev.join(first_conversation, KEY, "left").withColumn(
-            "environment", F.coalesce(F.col("_env"), F.lit(DEFAULT_ENVIRONMENT))
-        ).drop("_env")
+        accepted_ev = accepted_ev.join(environments(checked), KEY, "left").fillna(DEFAULT_ENVIRONMENT, "environment")
     rejected = rejected.withColumn("position", F.lit(None).cast("long")).withColumn(
         "environment", F.lit(None).cast("string")
     )

@@ -3,6 +3,9 @@ validated events: hourly activity, per-conversation state and visits."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +16,19 @@ from .ordered import previous_row, running_total
 from .tokens import token_deltas
 
 VISIT_GAP_SECONDS = 30 * 60
+HOUR = timedelta(hours=1)
+
 
+def live_activity(indexed: DataFrame, window: timedelta = HOUR, slide: timedelta | None = None) -> DataFrame:
+    """Per window of UTC time: messages (a full exchange counts two), tool calls and active
+    conversations, over accepted events of production conversations.
 
-def live_activity(indexed: DataFrame) -> DataFrame:
-    """Per UTC hour: messages (a full exchange counts two), tool calls and active
-    conversations, over accepted events of production conversations."""
+    Windows follow one another, or start every ``slide`` and overlap.
+    """
     ev = accepted(indexed).filter(F.col("environment") == "production")
     t = F.col("type")
-    per_key = ev.groupBy(F.window("ts", "1 hour").alias("w"), *KEY).agg(
+    width, step = (f"{d // timedelta(microseconds=1)} microseconds" for d in (window, slide or window))
+    per_key = ev.groupBy(F.window("ts", width, step).alias("w"), *KEY).agg(
         F.sum(message_weight()).alias("m"),
         F.count_if((t == "action") & (F.col("action_name") != TOKEN_ACTION)).alias("c"),
     )
@@ -51,15 +59,25 @@ def conversation_state(validated: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(validated: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+def sessionize(validated: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, keys: Sequence[str] = KEY) -> DataFrame:
     """Split each key's accepted events into visits: a new visit starts at the first
     event and after any silence longer than the gap (exactly the gap stays in)."""
-    ev = accepted(validated).select(*KEY, *ORDER, "type")
-    ev = previous_row(ev, KEY, ORDER, ["ts"])
-    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))) > gap_seconds * MICROS_PER_SECOND
-    starts = F.when(F.col("prev_ts").isNull() | gap, 1).otherwise(0)
-    ev = running_total(ev, KEY, ORDER, starts, "_visit")
-    return ev.groupBy(*KEY, (F.col("_visit") - 1).cast("int").alias("visit_index")).agg(
-        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"),
-        F.count(F.lit(1)).alias("events"), F.sum(message_weight()).cast("long").alias("messages"),
+    ev = accepted(validated).select(*keys, *ORDER, F.col("ts").alias("end"), F.lit(1).alias("events"), message_weight().alias("messages"))
+    return _visits(ev, gap_seconds, keys, ORDER)
+
+
+def join_visits(parts: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Whole visits from parts that do not overlap, such as the visits within each day."""
+    return _visits(parts.withColumnsRenamed({"visit_start": "ts", "visit_end": "end"}), gap_seconds, KEY, ["ts"])
+
+
+def _visits(spans: DataFrame, gap_seconds: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Join spans from ``ts`` to ``end`` that follow one another within the gap, and add up their counts."""
+    spans = previous_row(spans, keys, order, ["end"])
+    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_end"))) > gap_seconds * MICROS_PER_SECOND
+    starts = F.when(F.col("prev_end").isNull() | gap, 1).otherwise(0)
+    spans = running_total(spans, keys, order, starts, "_visit")
+    return spans.groupBy(*keys, (F.col("_visit") - 1).cast("int").alias("visit_index")).agg(
+        F.min("ts").alias("visit_start"), F.max("end").alias("visit_end"),
+        F.sum("events").cast("long").alias("events"), F.sum("messages").cast("long").alias("messages"),
     )

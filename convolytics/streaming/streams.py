@@ -1,11 +1,13 @@
 """Streaming jobs over arriving event-log and token-usage files.
 
-Two patterns are used:
+Three patterns are used:
 
 * **Stateful streaming operators** where the answer depends only on the rows in the
   watermark horizon: ``dedupe_events`` (``dropDuplicatesWithinWatermark`` on the
   event id) and ``hourly_token_cost`` (tumbling one-hour windows with a watermark,
   priced by a stream-static join).
+* **Tables by day** (``late.LateTable``) for live activity and visits: a micro-batch rewrites
+  only the days whose rows it changes, and events behind the watermark are dropped.
 * **An idempotent event store** where the answer depends on a conversation's or a
   producer's whole history (filling ids from the producer's open conversation,
   positions, environments): each micro-batch appends its new distinct events to a
@@ -17,15 +19,20 @@ Two patterns are used:
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import ingest as ig
+from ..operators.live import HOUR
 from ..operators.tokens import broadcast_if_small, normalize_usage
 from ..session import work_path
+from .daily import Activity, Visits
+from .late import LateTable
 
+EVENT_DELAY = timedelta(hours=73)
 EVENT_WATERMARK = "73 hours"
 DEDUPE_DELAY = "10 minutes"
 BATCH_COLUMN = "batch_id"
@@ -188,17 +195,19 @@ def hourly_token_cost(spark: SparkSession, base_dir: str, max_files: int | None
     return latest.select("window_start", "model", "v.calls", "v.total_tokens", "v.cost")
 
 
-def live_activity(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """Hourly messages, tool calls and active conversations, refreshed per micro-batch."""
-    from ..operators.live import live_activity as activity
+def follow(table: LateTable, stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Keep ``table`` current with a stream of raw events, and return its rows at the end."""
+    run_to_end(stream, table.refresh, checkpoint)
+    return table.table()
 
-    work = work_path(spark, "streams", "live_activity")
-
-    def refresh(validated: DataFrame, out: str) -> None:
-        activity(validated).write.mode("overwrite").parquet(f"{out}/live_activity")
 
-    stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, refresh)
-    return latest_version(spark, work, "live_activity")
+def live_activity(
+    spark: SparkSession, base_dir: str, max_files: int | None = None, window: timedelta = HOUR, slide: timedelta | None = None
+) -> DataFrame:
+    """Messages, tool calls and active conversations per window, hourly unless said otherwise."""
+    work = work_path(spark, "streams", "live_activity")
+    table = Activity(spark, f"{work}/tables", window, slide, EVENT_DELAY)
+    return follow(table, table_stream(spark, base_dir, "event_log", max_files), f"{work}/checkpoint")
 
 
 def live_conversation_state(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
@@ -215,13 +224,7 @@ def live_conversation_state(spark: SparkSession, base_dir: str, max_files: int |
 
 
 def sessionize_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """Visits of long-lived conversations, refreshed per micro-batch."""
-    from ..operators.live import sessionize
-
+    """Visits of long-lived conversations; a late event can join two visits or start another."""
     work = work_path(spark, "streams", "visits")
-
-    def refresh(validated: DataFrame, out: str) -> None:
-        sessionize(validated).write.mode("overwrite").parquet(f"{out}/visits")
-
-    stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, refresh)
-    return latest_version(spark, work, "visits")
+    table = Visits(spark, f"{work}/tables", delay=EVENT_DELAY)
+    return follow(table, table_stream(spark, base_dir, "event_log", max_files), f"{work}/checkpoint")
