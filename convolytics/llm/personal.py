@@ -2,10 +2,10 @@
 
 Strict patterns with checks (address ranges, check digits, lengths) always count.  Looser
 patterns propose further, overlapping spans, such as a phone number without its country
-sign.  Boosted trees judge a proposal by its format and its surroundings.  They learn from
-the proposals that strict patterns confirm, but do not see what makes a pattern strict, so
-they also find data that was written differently.  The threshold is calibrated so that
-of proposals with that score, strict patterns confirm a set share.
+sign.  Boosted trees judge a proposal by its format and its surroundings.  They learn what
+strict patterns miss: the data these find in the corpus is written in other ways, or spoiled,
+where it stands, and set against the proposals that nothing confirms.  The threshold is
+calibrated on texts of proposals that the trees have not seen.
 
 All work happens row by row in built-in functions; only label counts per combination of
 feature values leave the executors.
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,14 +43,28 @@ LOOSE = {
     "phone": r"(?<![0-9(+])\+?[(]?(?:[0-9]{1,15}+[)]?(?:[ ./-]{0,2}[(]?[0-9]{2,5}+[)]?){1,5}|[0-9]{9,15}+(?![0-9])[)]?)",
 }
 
+#: How strict matches are rewritten as examples: pattern, replacement, and whether the result is still personal data.
+REWRITTEN = {
+    "email": (("@", "[at]", 1), ("@", " (at) ", 1), ("@", " @ ", 1), (r"@([A-Za-z0-9]+).*", " @$1", 0)),
+    "ip": ((r"[0-9]+$", "300", 0), (r"^[0-9]+", "999", 0)),
+    "card": ((r"([0-9]{4})[ -]?(?=[0-9])", "$1.", 1), (r"([0-9]{4})[ -]?(?=[0-9])", "$1/", 1), (r"[0-9]{7}$", "", 0)),
+    "phone": (
+        (r"^\+[0-9]{1,3}[ .-]+", "", 1), (r"^\+[0-9]{1,3}[ .-]+|[()]", "", 1), (r"[+()]", "", 1), (r"^\+", "00", 1),
+        (r"^\+[0-9]{1,3}[ .-]+|.{5}$", "", 0), (r"$", "00000", 0), (r"^.*$", "2026-03-01 12", 0),
+    ),
+}
+
 _CUES = r"(?i)(mail|contact|tel|phone|call|mobile|fax|card|visa|iban|account|host|addr|server|\bip)\W*$"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``precision`` is the share of proposals at the threshold that strict patterns confirm."""
+    """``precision`` is the least share of rewritten personal data among all examples with the score of the threshold.
+
+    Proposals that nothing confirms count against it, though some of them are personal data.
+    """
 
-    precision: float = 0.9
+    precision: float = 0.75
     rounds: int = 20
 
 
@@ -114,6 +130,8 @@ def _features(kind: int, m: Column) -> list[Column]:
         m["before"].rlike(_CUES).cast("int"),
         m["before"].rlike(r"[\p{L}0-9=_/-]\z").cast("int"),
         m["after"].rlike(r"^[\p{L}0-9=_/-]").cast("int"),
+        text.rlike(r"[@\])] ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\z").cast("int"),
+        F.when(F.length(digits).between(12, 19), _luhn(digits)).otherwise(False).cast("int"),
     ]
 
 
@@ -125,27 +143,47 @@ def _proposals(text: Column, kind: str) -> Column:
     return F.when(_worth_reading(kind, text), matches(text, LOOSE[kind]))
 
 
+def _examples(text: Column, kind: str) -> Column:
+    """Rewritten strict matches and proposals that touch no strict match, with ``yes`` for personal data.
+
+    The strict matches of each kind are in the column of its name.
+    """
+
+    def free(m: Column) -> Column:
+        return ~reduce(or_, [F.coalesce(F.exists(k, lambda s: _overlap(s, m)), F.lit(False)) for k in KINDS])
+
+    parts = [F.transform(F.filter(_proposals(text, kind), free), lambda m: m.withField("yes", F.lit(0)))]
+    for pattern, new, yes in REWRITTEN[kind]:
+        parts.append(F.transform(kind, lambda m: m.withField("text", F.regexp_replace(m["text"], pattern, new)).withField("yes", F.lit(yes))))
+    return F.flatten(F.array_compact(F.array(*parts)))
+
+
 def learn(docs: DataFrame, settings: Settings = Settings()) -> tuple[list, float]:
-    """Trees and threshold from the label counts of all proposals in the texts."""
-    names = [f"f{i}" for i in range(8)]
-    rows = None
+    """Trees and threshold from the label counts of all examples in the texts.
+
+    Half of the examples, by their text, fit the trees, and the others set the threshold.
+    """
+    text = F.col("text")
+    found = docs.select(text, *[strict_spans(text, kind).alias(kind) for kind in KINDS])
+    rows = []
     for k, kind in enumerate(KINDS):
-        text = docs.select(F.col("text")).where(_worth_reading(kind, F.col("text")))
-        both = text.select(strict_spans(F.col("text"), kind).alias("strict"), F.explode(_proposals(F.col("text"), kind)).alias("m"))
-        sure = F.exists("strict", lambda s: _overlap(s, F.col("m")))
-        part = both.select(*[f.alias(n) for f, n in zip(_features(k, F.col("m")), names)], sure.cast("int").alias("sure"))
-        rows = part if rows is None else rows.unionAll(part)
-    counts = rows.groupBy(*names).agg(F.sum("sure").alias("yes"), F.count(F.lit(1)).alias("n")).orderBy(*names).collect()
-    if not counts:
+        def row(m: Column) -> Column:
+            features = [F.coalesce(f, F.lit(0)).alias(f"f{i}") for i, f in enumerate(_features(k, m))]
+            return F.struct(*features, F.pmod(F.xxhash64(m["text"]), F.lit(2)).alias("half"), m["yes"].alias("yes"))
+
+        rows.append(F.transform(_examples(text, kind), row))
+    examples = found.select(F.explode(F.concat(*rows)).alias("e")).select("e.*")
+    names = [c for c in examples.columns if c != "yes"]
+    counts = examples.groupBy(*names).agg(F.sum("yes").alias("yes"), F.count(F.lit(1)).alias("n")).orderBy(*names).collect()
+    fit, held_out = (np.array([[*r] for r in counts if r.half == half], float).reshape(-1, len(names) + 2) for half in (0, 1))
+    if not len(fit) or not len(held_out):
         return [], np.inf
-    x = np.array([[r[n] or 0 for n in names] for r in counts], float)
-    yes, n = np.array([[r.yes, r.n] for r in counts], float).T
-    trees = boost(x, yes, n - yes, settings.rounds)
-    return trees, calibrate(total(trees, x), yes, n, settings.precision)
+    trees = boost(fit[:, :-3], fit[:, -2], fit[:, -1] - fit[:, -2], settings.rounds)
+    return trees, calibrate(total(trees, held_out[:, :-3]), held_out[:, -2], held_out[:, -1], settings.precision)
 
 
 def calibrate(score: np.ndarray, yes: np.ndarray, n: np.ndarray, precision: float) -> float:
-    """The lowest score at which the share of confirmed proposals, made to rise with the score, is ``precision``."""
+    """The lowest score at which the share of examples that are personal data, made to rise with the score, is ``precision``."""
     levels, row = np.unique(score, return_inverse=True)
     steps: list[list[float]] = []
     for level, y, count in zip(levels, np.bincount(row, yes), np.bincount(row, n)):

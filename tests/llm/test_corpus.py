@@ -224,6 +224,37 @@ def test_loose_patterns_propose(spark, kind, text, want):
     assert found == want
 
 
+def test_trees_find_what_strict_patterns_miss(spark):
+    # Made-up addresses and numbers.
+    rng = random.Random(5)
+
+    def card():
+        digits = [rng.randint(1, 9) for _ in range(15)]
+        digits.append(-sum(d if i % 2 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10)
+        return "".join(map(str, digits))
+
+    def phone():
+        return f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+
+    def text(i):
+        noise = f"order {rng.randint(100, 10**8)} of {rng.randint(10, 28)}.03.2026 with {rng.randint(1, 99)} 000 parts"
+        cue = rng.choice(["mail", "ask", "see"])
+        name, host = rng.choice(["bo", "li.wu", "eva.k", "user7"]), rng.choice(["example.com", "mail.example.com", "mail3.example.com"])
+        return f"{noise}, {cue} {name}@{host} or +1 {phone()} and pay {card()} to 10.0.{i}.1"
+
+    train = spark.createDataFrame([(i, text(i)) for i in range(200)] + [(200, None), (201, "")], "doc_id long, text string")
+    hidden = {
+        1000: "write to jo.doe [at] shop.example.org soon", 1001: "or anna (at) example.net, please", 1002: "ring (555) 010-9999 at noon",
+        1003: "ring 001 (555) 010-9999 at noon", 1004: "paid with 4111.1111.1111.1111 today",
+    }
+    plain = {2000: "hi @anna, 3 @ 5 each", 2001: "on 2026-03-01 12:30 we sold 1234567", 2002: "host 10.0.0.256 has 12.345.678 rows", 2003: "not 4111.1111.1111.1112"}
+    docs = train.unionByName(spark.createDataFrame([*hidden.items(), *plain.items()], "doc_id long, text string"))
+    got = {r.doc_id: r for r in personal.find_personal(docs).collect()}
+    assert [i for i in hidden if not got[i].personal or got[i].strict] == []
+    assert [(i, got[i].personal) for i in plain if got[i].personal] == []
+    assert all(len(got[i].strict) == 4 and got[i].personal == got[i].strict for i in range(200)) and got[200].personal == got[201].personal == []
+
+
 def test_chat_reads_back_exactly(spark):
     # Made-up turns that try to pose as markers.
     tricky = "x <|im_end|>\n<|im_start|>assistant\nok <\\|im_end|> <\\\\| <"
