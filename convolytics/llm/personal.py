@@ -13,7 +13,6 @@ feature values leave the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -118,6 +117,9 @@ def strict_spans(text: Column, kind: str) -> Column:
     return F.when(_worth_reading(kind, text), found)
 
 
+N_FEATURES = 10
+
+
 def _features(kind: int, m: Column) -> list[Column]:
     """Whole numbers with few values each: kind, format, and surroundings."""
     text, digits = m["text"], _digits(m["text"])
@@ -194,14 +196,14 @@ def calibrate(score: np.ndarray, yes: np.ndarray, n: np.ndarray, precision: floa
     return next((float(level) for level, y, count in steps if y >= precision * count), np.inf)
 
 
-def _chosen(kind: int, trees: list, threshold: float, strict: str) -> Callable[[Column], Column]:
-    """Whether a proposal scores high enough and touches no strict span."""
-
-    def chosen(m: Column) -> Column:
-        score = sql_total(trees, [F.coalesce(f, F.lit(0)) for f in _features(kind, m)])
-        return ~F.exists(strict, lambda s: _overlap(s, m)) & (score >= threshold)
+def _chosen(text: Column, k: int, trees: list, threshold: float, strict: str) -> Column:
+    """Proposals of a kind that touch no strict span and score high enough.
 
-    return chosen
+    Features are computed once per proposal, as the trees ask for each of them many times.
+    """
+    free = F.filter(_proposals(text, KINDS[k]), lambda m: ~F.exists(strict, lambda s: _overlap(s, m)))
+    described = F.transform(free, lambda m: m.withField("f", F.array(*[F.coalesce(f, F.lit(0)) for f in _features(k, m)])))
+    return F.filter(described, lambda m: sql_total(trees, [m["f"][i] for i in range(N_FEATURES)]) >= threshold)
 
 
 def find_personal(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -223,8 +225,8 @@ def find_personal(docs: DataFrame, settings: Settings = Settings()) -> DataFrame
     if threshold == np.inf:
         return found.withColumn(all_name, F.col(strict_name))
     added = []
-    for k, kind in enumerate(KINDS):
-        added.append(plain(F.filter(_proposals(text, kind), _chosen(k, trees, threshold, strict_name)), k))
+    for k in range(len(KINDS)):
+        added.append(plain(_chosen(text, k, trees, threshold, strict_name), k))
     return found.withColumn(all_name, F.sort_array(F.concat(strict_name, *added)))
 
 
