@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import saved
-from .tables import read_table
+from .tables import free_name, read_table
 
 #: Verdict by host (with subdomains) and start of the path; the longest fitting rule wins.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -99,13 +99,14 @@ def judge_urls(urls: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Rows with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
     URLs without host and path, and all URLs while rules give only one verdict, are allowed
-    unless a rule blocks them.
+    unless a rule blocks them.  Columns of these names are kept, and the new ones get an underscore.
     """
+    host_name, path_name, rule, verdict = (free_name(urls, n) for n in ("host", "path", "rule", "verdict"))
     host, path = host_and_path(F.col("url"))
-    parts = urls.select("*", host.alias("host"), path.alias("path"))
-    judged = parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path")))
-    by_rule = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])[F.col("rule")]
-    texts = judged.select(F.concat("host", "path").alias("text"), by_rule.alias("label")).distinct()
+    parts = urls.select("*", host.alias(host_name), path.alias(path_name))
+    judged = parts.withColumn(rule, fitting_rule(F.col(host_name), F.col(path_name)))
+    by_rule = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])[F.col(rule)]
+    texts = judged.select(F.concat(host_name, path_name).alias("text"), by_rule.alias("label")).distinct()
     texts = saved(texts.select("*", F.xxhash64("text").alias("id")).where("text != ''"), "urls")
     seen = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(settings.held_out)) != 0
     labels = [F.coalesce((F.col("label") == v).cast("int"), F.lit(0)) for v in ("allow", "block")]
@@ -114,10 +115,12 @@ def judge_urls(urls: DataFrame, settings: Settings = Settings()) -> DataFrame:
     scores = saved(scores, "url_scores")
     calibration = texts.where(~seen & F.col("label").isNotNull()).select("id", labels[0].alias("allowed"), labels[1].alias("blocked"))
     threshold = _threshold(calibration.join(scores, "id"))
-    blocked = F.coalesce(F.col("score") < threshold, F.lit(False))
+    key, score = free_name(judged, "id"), free_name(judged, "score")
+    blocked = F.coalesce(F.col(score) < threshold, F.lit(False))
     model = F.when(blocked, "block").otherwise("allow")
-    joined = judged.withColumn("id_", F.xxhash64(F.concat("host", "path"))).join(scores.withColumnRenamed("id", "id_"), "id_", "left")
-    return joined.select(*urls.columns, "host", "path", "rule", F.coalesce(by_rule, model).alias("verdict"))
+    scores = scores.withColumnsRenamed({"id": key, "score": score})
+    joined = judged.withColumn(key, F.xxhash64(F.concat(host_name, path_name))).join(scores, key, "left")
+    return joined.select(*urls.columns, host_name, path_name, rule, F.coalesce(by_rule, model).alias(verdict))
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

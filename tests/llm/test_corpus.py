@@ -276,6 +276,12 @@ def test_url_rules_and_model(spark):
     assert got[303][3] == "allow" and got[304][3] == "block"
 
 
+def test_url_columns_with_clashing_names(spark):
+    pages = spark.createDataFrame([(1, "http://a.example.net/en/", "mine", 0.5)], "id long, url string, host string, score double")
+    row = urls.judge_urls(pages).first().asDict()
+    assert row == {"id": 1, "url": "http://a.example.net/en/", "host": "mine", "score": 0.5, "host_": "a.example.net", "path": "/en/", "rule": "example.net/en/", "verdict": "allow"}
+
+
 def test_toxicity_on_held_out_texts_and_neutral_mentions():
     rng = random.Random(1)
     words = [f"plain{i}" for i in range(200)]
