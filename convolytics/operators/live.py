@@ -6,12 +6,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import MICROS_PER_SECOND
 from .ingest import KEY, ORDER, TOKEN_ACTION, accepted, messages
-from .metrics import message_weight, response_pairs
+from .metrics import call_failed, message_weight, response_pairs
 from .ordered import previous_row, running_total
 from .tokens import token_deltas
 
@@ -19,6 +19,11 @@ VISIT_GAP_SECONDS = 30 * 60
 HOUR = timedelta(hours=1)
 
 
+def _windows(window: timedelta, slide: timedelta | None) -> Column:
+    width, step = (f"{d // timedelta(microseconds=1)} microseconds" for d in (window, slide or window))
+    return F.window("ts", width, step)
+
+
 def live_activity(indexed: DataFrame, window: timedelta = HOUR, slide: timedelta | None = None) -> DataFrame:
     """Per window of UTC time: messages (a full exchange counts two), tool calls and active
     conversations, over accepted events of production conversations.
@@ -27,8 +32,7 @@ def live_activity(indexed: DataFrame, window: timedelta = HOUR, slide: timedelta
     """
     ev = accepted(indexed).filter(F.col("environment") == "production")
     t = F.col("type")
-    width, step = (f"{d // timedelta(microseconds=1)} microseconds" for d in (window, slide or window))
-    per_key = ev.groupBy(F.window("ts", width, step).alias("w"), *KEY).agg(
+    per_key = ev.groupBy(_windows(window, slide).alias("w"), *KEY).agg(
         F.sum(message_weight()).alias("m"),
         F.count_if((t == "action") & (F.col("action_name") != TOKEN_ACTION)).alias("c"),
     )
@@ -38,6 +42,15 @@ def live_activity(indexed: DataFrame, window: timedelta = HOUR, slide: timedelta
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "tool_calls", "active_conversations")
 
 
+def tool_errors(indexed: DataFrame, window: timedelta = HOUR, slide: timedelta | None = None) -> DataFrame:
+    """Calls and failed calls per window, agent and tool, in production conversations."""
+    calls = accepted(indexed).filter((F.col("environment") == "production") & (F.col("type") == "action") & (F.col("action_name") != TOKEN_ACTION))
+    counts = calls.groupBy(_windows(window, slide).alias("w"), "agent_id", "action_name").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(call_failed()).alias("errors")
+    )
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "agent_id", "action_name", "calls", "errors")
+
+
 def conversation_state(validated: DataFrame) -> DataFrame:
     """Per key with accepted events: counts, last activity, response pairs and token use."""
     ev = accepted(validated)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import jsonx
 from ..functions.times import iso_weekday, seconds_between, utc_date, utc_hour, utc_midnight, week_start
 from .ingest import KEY, TOKEN_ACTION, accepted, actions, buttons, messages
-from .ordered import previous_row
+from .ordered import previous_row, running_total
 from .store import in_scope
 from .tokens import broadcast_if_small
 
@@ -118,6 +118,11 @@ def daily_overview(validated: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def call_failed() -> Column:
+    """Whether the tool call of an event ended with an error."""
+    return F.coalesce(F.char_length(F.coalesce("error_msg", "error_message")) > 0, F.lit(False))
+
+
 def daily_by_agent(validated: DataFrame, scope: DataFrame) -> DataFrame:
     """Per UTC day and agent: messages, conversations with a message, tool calls, failed ones, and clicks.
 
@@ -125,9 +130,8 @@ def daily_by_agent(validated: DataFrame, scope: DataFrame) -> DataFrame:
     """
     t = F.col("type")
     call = (t == "action") & (F.col("action_name") != TOKEN_ACTION)
-    failed = F.coalesce(F.char_length(F.coalesce("error_msg", "error_message")) > 0, F.lit(False))
     per_key = accepted(validated).groupBy(*KEY, utc_date(F.col("ts")).alias("day")).agg(
-        F.sum(message_weight()).alias("m"), F.count_if(call).alias("c"), F.count_if(call & failed).alias("e"), F.count_if(t == "button").alias("b")
+        F.sum(message_weight()).alias("m"), F.count_if(call).alias("c"), F.count_if(call & call_failed()).alias("e"), F.count_if(t == "button").alias("b")
     )
     per_key = per_key.filter("m + c + b > 0").join(scope, KEY, "left_semi")
     return per_key.groupBy("day", "agent_id").agg(
@@ -165,6 +169,29 @@ def tool_error_rate(validated: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def response_time_by_tool(validated: DataFrame, store: DataFrame) -> DataFrame:
+    """Per tool: answers given after a call of it since the user's message, and their mean response time.
+
+    The row with a null ``action_name`` covers answers without any call, and ``extra_seconds``
+    is the difference to it.  An answer after several tools counts for each of them.
+    """
+    said = scoped_messages(validated, store).select(*KEY, *MESSAGE_ORDER, "sender", F.lit(1).alias("said"))
+    said = previous_row(said, KEY, MESSAGE_ORDER, ["sender", "ts"])
+    answers = (F.col("sender") == "agent") & (F.col("prev_sender") == "end_user")
+    said = said.withColumn("gap", F.when(answers, seconds_between(F.col("ts"), F.col("prev_ts"))))
+    calls = tool_calls(validated, store).select(*KEY, "ts", "seq", "event_id", F.lit(0).alias("part"), F.lit(0).alias("said"), "action_name")
+    steps = running_total(said.unionByName(calls, allowMissingColumns=True), KEY, MESSAGE_ORDER, F.col("said"), "turn")
+    # A turn is a message with the calls right before it.
+    turns = steps.groupBy(*KEY, (F.col("turn") - F.col("said")).alias("turn")).agg(F.max("gap").alias("gap"), F.collect_set("action_name").alias("tools"))
+    tools = turns.filter(F.col("gap").isNotNull()).select("gap", F.explode_outer("tools").alias("action_name")).groupBy("action_name").agg(
+        F.count(F.lit(1)).alias("answers"), F.avg("gap").alias("mean_response_seconds")
+    )
+    mean, untooled = F.col("mean_response_seconds"), F.col("action_name").isNull()
+    # One row per tool is left, so a single window holds them.
+    plain = F.max(F.when(untooled, mean)).over(Window.partitionBy())
+    return tools.withColumn("extra_seconds", F.when(~untooled, mean - plain))
+
+
 def action_catalog(validated: DataFrame, store: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
     """Distinct action names with first use, calls and conversations; ``names`` gives display names."""
     per_key = tool_calls(validated, store).groupBy("action_name", *KEY).agg(

@@ -62,6 +62,12 @@ def tool_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.tool_error_rate(i.validated, i.store)
 
 
+def response_time_by_tool(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean response time after calls of each tool, beside that of answers without a call."""
+    i = Inputs(spark, base_dir, texts=False)
+    return m.response_time_by_tool(i.validated, i.store)
+
+
 def action_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct action names in use with first use, calls and conversations."""
     i = Inputs(spark, base_dir, texts=False)

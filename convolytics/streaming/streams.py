@@ -29,7 +29,7 @@ from ..operators import ingest as ig
 from ..operators.live import HOUR
 from ..operators.tokens import broadcast_if_small, normalize_usage
 from ..session import work_path
-from .daily import Activity, Visits
+from .daily import Activity, ToolErrors, Visits
 from .late import LateTable
 
 EVENT_DELAY = timedelta(hours=73)
@@ -210,6 +210,13 @@ def live_activity(
     return follow(table, table_stream(spark, base_dir, "event_log", max_files), f"{work}/checkpoint")
 
 
+def live_tool_errors(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    """How often each agent's tools fail, in windows of an hour that start every quarter of an hour."""
+    work = work_path(spark, "streams", "tool_errors")
+    table = ToolErrors(spark, f"{work}/tables", HOUR, HOUR / 4, EVENT_DELAY)
+    return follow(table, table_stream(spark, base_dir, "event_log", max_files), f"{work}/checkpoint")
+
+
 def live_conversation_state(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Per-conversation live state, refreshed per micro-batch, folded in event order."""
     from ..operators.live import conversation_state
