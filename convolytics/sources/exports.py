@@ -41,17 +41,15 @@ def quarantined_exports(parsed: DataFrame) -> DataFrame:
 
 def imported_conversations(parsed: DataFrame) -> DataFrame:
     """One row per imported conversation object."""
-    c = parsed.filter(F.col("valid")).select("export_id", "agent_id", F.explode("_convs").alias("c"))
+    c = parsed.filter(F.col("valid")).select("export_id", "exported_at", "agent_id", F.posexplode("_convs").alias("place", "c"))
     cv = F.col("c")
     return c.select(
-        "export_id", "agent_id",
+        "export_id", "exported_at", "place", "agent_id",
         _get(cv, "$.id", "bigint").alias("id"),
         jsonx.string_field(cv, "conversation_id").alias("conversation_id"),
         *[jsonx.string_field(cv, a).alias(a) for a in ("name", "customer_id", "customer_ip_address", "device", "source", "language", "environment")],
-        jsonx.bool_field(cv, "is_marked").alias("is_marked"),
-        jsonx.bool_field(cv, "is_deleted").alias("is_deleted"),
-        parse_iso_utc(jsonx.string_field(cv, "started_at")).alias("started_at"),
-        parse_iso_utc(jsonx.string_field(cv, "ended_at")).alias("ended_at"),
+        *[jsonx.bool_field(cv, a).alias(a) for a in ("is_used", "is_marked", "is_deleted")],
+        *[parse_iso_utc(jsonx.string_field(cv, a)).alias(a) for a in ("started_at", "ended_at", "deleted_at")],
         jsonx.json_field(cv, "metadata").alias("metadata"),
         _get(cv, "$.geo_location", "struct<ip_address:string,city:string,country:string,timezone_name:string>").alias("geo_location"),
         _get(cv, "$.messages", "array<variant>").alias("_messages"),
@@ -79,10 +77,10 @@ def imported_messages(convs: DataFrame) -> DataFrame:
 
 
 def imported_attachments(messages: DataFrame) -> DataFrame:
-    a = messages.select("export_id", "agent_id", "conversation_id", "message_id", F.posexplode("_attachments").alias("position", "a"))
+    a = messages.select("export_id", "agent_id", "conversation_id", "message_index", "message_id", F.posexplode("_attachments").alias("position", "a"))
     av = F.col("a")
     return a.select(
-        "export_id", "agent_id", "conversation_id", "message_id", "position",
+        "export_id", "agent_id", "conversation_id", "message_index", "message_id", "position",
         _get(av, "$.id", "bigint").alias("attachment_id"),
         jsonx.string_field(av, "filename").alias("filename"), jsonx.string_field(av, "mime_type").alias("mime_type"),
         jsonx.string_field(av, "type").alias("category"), _get(av, "$.size_bytes", "bigint").alias("size_bytes"),
@@ -91,10 +89,10 @@ def imported_attachments(messages: DataFrame) -> DataFrame:
 
 
 def imported_actions(messages: DataFrame) -> DataFrame:
-    a = messages.select("export_id", "agent_id", "conversation_id", "message_id", F.posexplode("_actions").alias("position", "a"))
+    a = messages.select("export_id", "agent_id", "conversation_id", "message_index", "message_id", "ts", F.posexplode("_actions").alias("position", "a"))
     av = F.col("a")
     return a.select(
-        "export_id", "agent_id", "conversation_id", "message_id", "position",
+        "export_id", "agent_id", "conversation_id", "message_index", "message_id", "ts", "position",
         jsonx.string_field(av, "action_name").alias("action_name"), jsonx.int_field(av, "duration_ms").alias("duration_ms"),
         F.coalesce(jsonx.string_field(av, "error_message"), jsonx.string_field(av, "error_msg")).alias("error_message"),
     )
