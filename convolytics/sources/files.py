@@ -43,26 +43,21 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _hidden(name: str) -> bool:
-    return name.startswith(".") or name.startswith("_")
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Zero-length files among those that a binary file scan has listed but leaves out, by ``path``.
 
-
-def _empty_file_paths(spark: SparkSession, path: str) -> list[str]:
-    """Paths of zero-length files under ``path``, which the binary file scan leaves out.
-
-    The driver walks the listing Spark's file index would make anyway and keeps only
-    the empty files, so what it holds is bounded by their number.
+    The list stays in the JVM that made it, and Spark tells which of its files the scan reads:
+    asking the file system again for one file after another takes milliseconds for each.
     """
-    sc = spark.sparkContext
-    root = sc._jvm.org.apache.hadoop.fs.Path(path)
-    it = root.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(root, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        if st.getLen() == 0 and not _hidden(p.getName()):
-            out.append(p.toString())
-    return out
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    names = files._jdf.inputFiles()
+    listed = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(names))
+    jvm.java.lang.System.arraycopy(names, 0, listed, 0, len(names))
+    listed = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(listed), jvm.org.apache.spark.sql.Encoders.STRING())
+    read = files.select(F.input_file_name().alias("value"))
+    # Both names are encoded as in a URI, where a plus sign stands for itself.
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).join(read, "value", "left_anti").select(path.alias("path"))
 
 
 def read_attachment_files(spark: SparkSession, path: str) -> DataFrame:
@@ -70,13 +65,9 @@ def read_attachment_files(spark: SparkSession, path: str) -> DataFrame:
     digits of the name, base name, byte size and bytes.  Names starting with a dot or
     an underscore are skipped; empty files give size 0 and empty data."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length", "content")
-    empty = _empty_file_paths(spark, path)
-    if empty:
-        files = files.unionByName(
-            spark.createDataFrame([(p,) for p in empty], "path string").select(
-                "path", F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content")
-            )
-        )
+    files = files.unionByName(
+        _empty_files(files).select("path", F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content"))
+    )
     name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
     return files.filter(~name.startswith(".") & ~name.startswith("_")).select(
         F.regexp_extract(name, r"^(\d+)", 1).try_cast("bigint").alias("file_id"),

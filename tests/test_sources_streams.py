@@ -36,6 +36,27 @@ def test_read_attachment_files(spark, tmp_path):
     assert rows[13].size_bytes == 5 and bytes(rows[13].data) == b"\x00\x01abc" and rows[23].size_bytes == 0
 
 
+def test_empty_files_are_found_without_asking_for_each_file(spark, tmp_path, monkeypatch):
+    names = ["7 a+b.bin", "8%20é.bin", "9#?.bin", "x.bin"]
+    for folder, content in (("full", b"abc"), ("empty/deep", b"")):
+        (tmp_path / folder).mkdir(parents=True)
+        for name in names:
+            (tmp_path / folder / name).write_bytes(content)
+    (tmp_path / "empty" / ".hidden").write_bytes(b"")
+    client = type(spark.sparkContext._gateway._gateway_client)
+    calls, send = [], client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    read_attachment_files(spark, str(tmp_path))
+    few = len(calls)
+    for i in range(100, 400):
+        (tmp_path / "empty" / f"{i}.bin").write_bytes(b"")
+    files = read_attachment_files(spark, str(tmp_path))
+    assert len(calls) - few < few + 150, "calls to the JVM do not grow with the number of files"
+    rows = [(r.filename, r.size_bytes, bytes(r.data)) for r in files.where("file_id is null or file_id < 100").collect()]
+    assert sorted(rows) == sorted([(n, 3, b"abc") for n in names] + [(n, 0, b"") for n in names])
+    assert files.count() == 308
+
+
 def test_import_round_trip(spark):
     doc = {"id": 1, "conversation_id": "imp-1", "messages": [
         {"id": 10, "timestamp": "2025-05-28T20:25:25.086809Z", "sender": "end_user", "content": "hi",
