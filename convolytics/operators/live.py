@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import MICROS_PER_SECOND
-from .ingest import KEY, ORDER, TOKEN_ACTION, accepted, messages
+from .ingest import KEY, ORDER, TEXT_COLUMNS, TOKEN_ACTION, accepted, messages
 from .metrics import call_failed, message_weight, response_pairs
 from .ordered import previous_row, running_total
 from .tokens import token_deltas
@@ -52,7 +52,8 @@ def tool_errors(indexed: DataFrame, window: timedelta = HOUR, slide: timedelta |
 
 
 def conversation_state(validated: DataFrame) -> DataFrame:
-    """Per key with accepted events: counts, last activity, response pairs and token use."""
+    """Per key with accepted events: counts, last activity, response pairs and token use.  Texts play no part."""
+    validated = validated.withColumns({c: F.lit(None).cast("string") for c in TEXT_COLUMNS})
     ev = accepted(validated)
     t = F.col("type")
     counts = ev.groupBy(*KEY).agg(

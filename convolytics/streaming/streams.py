@@ -10,8 +10,8 @@ Three patterns are used:
   only the days whose rows it changes, and events behind the watermark are dropped.
 * **An idempotent event store** where the answer depends on a conversation's or a
   producer's whole history (filling ids from the producer's open conversation,
-  positions, environments): each micro-batch appends its new distinct events to a
-  store partition named by the batch id (rewritten whole if the batch is replayed,
+  positions, environments): each micro-batch reads the payloads of its new distinct events
+  once and appends them to a store partition named by the batch id (rewritten whole if the batch is replayed,
   so a replay never writes twice), and the derived tables are refreshed from the
   store.  The result then equals the batch job whatever the micro-batch boundaries.
 """
@@ -59,11 +59,15 @@ def run_to_end(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], ch
 
 
 class EventStore:
-    """Distinct raw events kept under ``root``, one partition per micro-batch."""
+    """Distinct events with their payload columns kept under ``root``, one partition per micro-batch.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without ``texts``, what people and tools wrote is left out.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, texts: bool = True):
         self.spark = spark
         self.root = root
+        self.texts = texts
 
     def read(self, before_batch: int | None = None) -> DataFrame | None:
         try:
@@ -77,7 +81,7 @@ class EventStore:
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's events not seen in earlier batches; replaying a batch rewrites
         only its own partition, so it is idempotent."""
-        new = ig.dedupe(batch)
+        new = ig.distinct_events(batch, self.texts)
         seen = self.read(before_batch=batch_id)
         if seen is not None:
             new = new.join(seen.select("event_id"), "event_id", "left_anti")
@@ -92,19 +96,20 @@ def stream_ingest(
     stream: DataFrame,
     work: str,
     refresh: Callable[[DataFrame, str], None] | None = None,
+    texts: bool = True,
 ) -> EventStore:
     """Run the event-log ingest over a stream.
 
-    Each micro-batch extends the event store and, when given, ``refresh(validated,
+    Each micro-batch extends the event store and, when given, ``refresh(checked,
     out_dir)`` rewrites the derived tables from the whole store into a folder named
     by the batch id (replays overwrite the same folder).
     """
-    store = EventStore(spark, f"{work}/events")
+    store = EventStore(spark, f"{work}/events", texts)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.append(batch, batch_id)
         if refresh is not None:
-            refresh(ig.validate_events(store.events()), f"{work}/derived/{batch_id:012d}")
+            refresh(ig.assign_events(store.events()), f"{work}/derived/{batch_id:012d}")
 
     run_to_end(stream, on_batch, f"{work}/checkpoint")
     return store
@@ -122,8 +127,8 @@ def ingest_tables_writer(files: DataFrame | None = None) -> Callable[[DataFrame,
     """Refresh step of the streaming ingest: entity tables (with the files of accepted
     events when a file table is given), quarantine and the outcome table."""
 
-    def write(validated: DataFrame, out: str) -> None:
-        written = ig.write_entity_tables(validated, out, files=files)
+    def write(checked: DataFrame, out: str) -> None:
+        written = ig.write_entity_tables(ig.index_events(checked), out, files=files)
         ig.ingest_summary(written).write.mode("overwrite").parquet(f"{out}/events")
 
     return write
@@ -223,10 +228,10 @@ def live_conversation_state(spark: SparkSession, base_dir: str, max_files: int |
 
     work = work_path(spark, "streams", "conversation_state")
 
-    def refresh(validated: DataFrame, out: str) -> None:
-        conversation_state(validated).write.mode("overwrite").parquet(f"{out}/conversation_state")
+    def refresh(checked: DataFrame, out: str) -> None:
+        conversation_state(checked).write.mode("overwrite").parquet(f"{out}/conversation_state")
 
-    stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, refresh)
+    stream_ingest(spark, table_stream(spark, base_dir, "event_log", max_files), work, refresh, texts=False)
     return latest_version(spark, work, "conversation_state")
 
 

@@ -68,3 +68,15 @@ def test_streams_equal_the_batch_jobs(spark, data_root, log):
     assert sorted(streams.live_activity(spark, f"{data_root}/odd").collect()) == sorted(live.live_activity(checked).collect())
     got = streams.sessionize_stream(spark, f"{data_root}/odd")
     assert sorted(got.collect()) == sorted(live.sessionize(checked).select(got.columns).collect())
+
+
+def test_conversation_state_reads_each_payload_once(spark, data_root, log, tmp_path, monkeypatch):
+    parsed, parse = [], ingest.parse
+    monkeypatch.setattr(ingest, "parse", lambda events: parsed.append(1) or parse(events))
+    for part in range(2):
+        log.where(F.col("event_id") % 2 == part).coalesce(1).write.parquet(str(tmp_path / f"event_log_{part}.parquet"))
+    got = streams.live_conversation_state(spark, str(tmp_path), max_files=1)
+    assert len(parsed) == 2, "once for each of the two batches"
+    columns = [F.round(c, 9).alias(c) if c == "mean_response_seconds" else c for c in got.columns]
+    want = live.conversation_state(ingest.check_events(log))
+    assert sorted(got.select(columns).collect(), key=str) == sorted(want.select(columns).collect(), key=str) != []
