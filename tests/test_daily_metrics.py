@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from convolytics.operators import ingest, metrics
 from convolytics.operators.store import merge_store
+from convolytics.plans import streams as jobs
 from convolytics.streaming import streams
 from convolytics.streaming.daily import DailyMetrics
 
@@ -43,6 +44,21 @@ def test_a_late_event_leaves_other_days_alone(spark, tmp_path):
     assert sorted((str(r.day), r.messages) for r in daily.table().collect()) == [("2026-03-01", 2), ("2026-03-05", 1)]
 
 
+def test_a_batch_reads_only_the_events_of_its_day(spark, tmp_path, monkeypatch):
+    # Made-up questions that arrived on three days.
+    days = [f"2026-03-0{d} 10:00:00" for d in (1, 2, 3)]
+    row = "select {0}L event_id, 'p' producer_id, 1L flush_id, 0 seq, 'question' type, timestamp'{1}' ts, timestamp'{1}' received_at, 'a' agent_id, 'c' conversation_id, '{{\"content\": \"Hi?\"}}' data"
+    log = spark.sql(" union all ".join(row.format(*e) for e in enumerate(days)))
+    log.coalesce(1).write.parquet(str(tmp_path / "event_log.parquet"))
+    spark.read.parquet(_stored(spark, tmp_path)).write.parquet(str(tmp_path / "conv_store.parquet"))
+    batches = []
+    monkeypatch.setattr(jobs.DailyMetrics, "refresh", lambda self, events, batch: batches.append(events))
+    monkeypatch.setattr(jobs.DailyMetrics, "table", lambda self: None)
+    jobs.refresh_daily_metrics(spark, str(tmp_path))
+    assert [b.collect() for b in batches] == [log.where(F.col("event_id") == k).collect() for k in range(3)]
+    assert not any(f.startswith(tmp_path.as_uri()) for b in batches for f in b.inputFiles()), "the log itself is read once"
+
+
 def _stored(spark, tmp_path) -> str:
     schema = (
         "id long, agent_id string, conversation_id string, name string, customer_id string, customer_ip_address string, device string, source string, "
