@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import brief_shuffles, saved, ship_package, small_batches
+from ..session import brief_shuffles, release, saved, ship_package, small_batches
 from .tables import read_table
 from .words import Words, blocks, mix, split_words
 
@@ -156,25 +156,34 @@ def _bit_map(frequent: DataFrame, size: int) -> np.ndarray:
 
 
 def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
-    """Counts of all frequent phrases, single words included, and a bit map of them."""
+    """Counts of all frequent phrases, single words included, and a bit map of them.
+
+    As a phrase is counted in one circle only, the last ``shards`` scans hold all its occurrences
+    when it was last seen.  So older counts are deleted, and its largest sum is the whole.
+    """
     spark = docs.sparkSession
     with small_batches(spark):
-        tokens = saved(_tokens(docs), "tokens")
+        tokens = saved(_tokens(docs), "tokens", compression="zstd")
     files = sorted(tokens.inputFiles())
     reader = spark.read.schema(tokens.schema)
     words = tokens.agg(F.sum("words")).first()[0] or 0
     size = 1 << max(0, min(how.bits, (4 * words // how.least).bit_length()) - 6)
-    maps, counts = [np.zeros(size, np.uint64)], []
-    while len(counts) < how.shards or (maps[-1] != maps[-1 - how.shards]).any():
-        step = len(counts)
+    maps, counts, frequent = [np.zeros(size, np.uint64)], [], []
+    while len(frequent) < how.shards or (maps[-1] != maps[-1 - how.shards]).any():
+        step = len(frequent)
         shard = files[step % how.shards :: how.shards]
         shared = spark.sparkContext.broadcast((maps[-1], maps[max(0, step - how.shards)]))
         found = _scan(reader.parquet(*shard) if shard else tokens.limit(0), step < how.shards, shared, how)
         with small_batches(spark):
             counts.append(saved(found, "counts"))
         shared.destroy()
-        maps.append(maps[-1] | _bit_map(_frequent(counts[-how.shards :], how, counts[-1]), size))
-    return saved(_frequent(counts, how), "frequent"), maps[-1]
+        frequent.append(saved(_frequent(counts, how, counts[-1]), "frequent"))
+        maps.append(maps[-1] | _bit_map(frequent[-1], size))
+        if len(counts) == how.shards:
+            release(counts.pop(0))
+    for table in (tokens, *counts):
+        release(table)
+    return saved(reduce(DataFrame.unionByName, frequent).groupBy("gram").agg(F.max("n").alias("n")), "frequent"), maps[-1]
 
 
 def _texts(docs: DataFrame, bits: np.ndarray, how: Mining) -> DataFrame:

@@ -63,3 +63,20 @@ def test_longer_phrases_join_and_leave_the_count(spark, rows, monkeypatch):
     assert [first for first, _ in scans[:5]] == [True] * 4 + [False]
     assert scans[1][1] > 0, "frequent words let pairs into the count before the first circle is closed"
     assert len(scans) < 5 * 4
+
+
+def test_old_counts_are_deleted(spark, rows, monkeypatch):
+    kept, most, save, release = set(), [], phrases.saved, phrases.release
+
+    def watched(df, name, **options):
+        table = save(df, name, **options)
+        if name in ("tokens", "counts"):
+            kept.add(id(table))
+            most.append((len(kept), table))
+        return table
+
+    monkeypatch.setattr(phrases, "saved", watched)
+    monkeypatch.setattr(phrases, "release", lambda table: kept.discard(id(table)) or release(table))
+    collocations(spark.createDataFrame(rows, DOCS).repartition(9), Mining(least=12, shards=2))
+    assert len(most) > 4 and max(n for n, _ in most) == 3, "the words, and the counts of one circle"
+    assert not kept
