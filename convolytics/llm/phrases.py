@@ -32,9 +32,6 @@ from .words import Words, blocks, mix, split_words
 CUTS = b".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
 
-#: Up to so many phrases of the last scan, only their counts are added up again (8 bytes each in every task).
-FEW = 1_000_000
-
 _FACTOR = np.uint64(0xD1342543DE82EF95)
 
 
@@ -136,14 +133,6 @@ def _scan(shard: DataFrame, first_circle: bool, shared: Broadcast, how: Mining)
     return shard.select("keys").mapInArrow(counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: list[DataFrame], how: Mining, seen: DataFrame | None = None) -> DataFrame:
-    """Phrases whose counts add up to the threshold; with ``seen``, only those that it holds."""
-    every = reduce(DataFrame.unionByName, counts)
-    if seen is not None and seen.count() <= FEW:
-        every = every.join(F.broadcast(seen.select("gram")), "gram", "left_semi")
-    return every.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= how.least)
-
-
 def _bit_map(frequent: DataFrame, size: int) -> np.ndarray:
     """Bits of the given phrases in ``size`` words; no more rows reach the driver, however many phrases there are."""
     place = F.col("gram").bitwiseAND(F.lit(size * 64 - 1))
@@ -155,6 +144,32 @@ def _bit_map(frequent: DataFrame, size: int) -> np.ndarray:
     return bits
 
 
+def _marked(counts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Counts of the phrases whose bit is set.  Tasks get the bit map in blocks, so the counts are not shuffled."""
+    width = min(len(bits), 1024)
+    rows = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bits) + 1, width), pa.int32()), pa.array(bits.view(np.int64)))
+    table = counts.sparkSession.createDataFrame(pa.table({"block": pa.array(np.arange(len(rows))), "bits": rows}))
+    place = F.col("gram").bitwiseAND(F.lit(len(bits) * 64 - 1))
+    word = F.get("bits", F.shiftright(place, 6).bitwiseAND(F.lit(width - 1)).cast("int"))
+    is_set = F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return counts.join(F.broadcast(table), (F.shiftright(place, 5 + width.bit_length()) == F.col("block")) & is_set, "left_semi")
+
+
+def _likely(counts: list[DataFrame], size: int, how: Mining) -> DataFrame:
+    """The counts without most phrases that cannot add up to the threshold.
+
+    To reach it, a phrase needs an equal share of the threshold in at least one of the counts.
+    Nearly all phrases are rare and have none, so only few counts are left to be shuffled and added up.
+    """
+    every = reduce(DataFrame.unionByName, counts)
+    return _marked(every, _bit_map(every.where(F.col("n") * len(counts) >= how.least), size))
+
+
+def _frequent(counts: list[DataFrame], size: int, how: Mining) -> DataFrame:
+    """Phrases whose counts add up to the threshold."""
+    return _likely(counts, size, how).groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= how.least)
+
+
 def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
     """Counts of all frequent phrases, single words included, and a bit map of them.
 
@@ -177,7 +192,7 @@ def _count(docs: DataFrame, how: Mining) -> tuple[DataFrame, np.ndarray]:
         with small_batches(spark):
             counts.append(saved(found, "counts"))
         shared.destroy()
-        frequent.append(saved(_frequent(counts, how, counts[-1]), "frequent"))
+        frequent.append(saved(_frequent(counts, size, how), "frequent"))
         maps.append(maps[-1] | _bit_map(frequent[-1], size))
         if len(counts) == how.shards:
             release(counts.pop(0))

@@ -80,3 +80,13 @@ def test_old_counts_are_deleted(spark, rows, monkeypatch):
     collocations(spark.createDataFrame(rows, DOCS).repartition(9), Mining(least=12, shards=2))
     assert len(most) > 4 and max(n for n, _ in most) == 3, "the words, and the counts of one circle"
     assert not kept
+
+
+def test_rare_phrases_are_left_out_before_counts_are_added_up(spark):
+    rare = [[(i * 0x9E3779B97F4A7C15 % 2**63 - 2**62, 1) for i in range(k, 20_000, 2)] for k in range(3)]
+    common = {7: (40, 30, 30), -5: (0, 99, 1), 2**62: (34, 33, 33), 11: (33, 33, 33)}
+    counts = [spark.createDataFrame(rare[k] + [(g, n[k]) for g, n in common.items() if n[k]], "gram long, n long") for k in range(3)]
+    how = Mining(least=100)
+    assert phrases._likely(counts, 1 << 12, how).count() < 1_000
+    for size in (1, 1 << 12):
+        assert {tuple(r) for r in phrases._frequent(counts, size, how).collect()} == {(7, 100), (-5, 100), (2**62, 100)}
